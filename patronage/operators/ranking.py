@@ -68,14 +68,18 @@ def histogram(df: DataFrame, value: Column | str, *keys: str) -> DataFrame:
     )
 
 
-def ranks_from_histogram(hist: DataFrame, keys: tuple[str, ...] | list[str] = ()) -> Ranks:
+def ranks_from_histogram(
+    hist: DataFrame, keys: tuple[str, ...] | list[str] = (), rows: int | None = None
+) -> Ranks:
     """Exact ``below``, ``at_most`` and ``n`` for every (key, value) of a histogram.
 
-    Runs one small job to size the histogram (and, when large, one to place the
-    bucket cuts); returns a lazy rank table.
+    ``rows`` is the histogram's size when already known; otherwise one small
+    job measures it (and, when large, one places the bucket cuts). Returns a
+    lazy rank table.
     """
     keys = tuple(keys)
-    rows = int(hist.agg(F.count(F.lit(1)).alias("rows")).first()["rows"])
+    if rows is None:
+        rows = int(hist.agg(F.count(F.lit(1)).alias("rows")).first()["rows"])
     if rows <= SMALL_HISTOGRAM_ROWS:
         w = Window.partitionBy(*keys).orderBy("value").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -129,9 +133,24 @@ def _bucketed_running_count(hist: DataFrame, keys: tuple[str, ...]) -> DataFrame
     )
 
 
-def column_ranks(df: DataFrame, value: Column | str, *keys: str) -> Ranks:
+def column_ranks(df: DataFrame, value: Column | str, *keys: str, rows: int | None = None) -> Ranks:
     """Exact rank counts of the non-null values of one column (per key group)."""
-    return ranks_from_histogram(histogram(df, value, *keys), keys)
+    return ranks_from_histogram(histogram(df, value, *keys), keys, rows)
+
+
+def histogram_sizes(df: DataFrame, columns: dict[str, Column], keys: tuple[str, ...] = ()) -> dict[str, int]:
+    """Distinct (key, value) counts of several columns, measured in one job."""
+    if not columns:
+        return {}
+    row = df.agg(
+        *[
+            F.count_distinct(*[F.col(k) for k in keys], c).alias(name)
+            if keys
+            else F.count_distinct(c).alias(name)
+            for name, c in columns.items()
+        ]
+    ).first()
+    return {name: int(row[name]) for name in columns}
 
 
 def attach_ranks(df: DataFrame, value: str, ranks: Ranks, prefix: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import line_amount, whole_days_between
-from patronage.operators.ranking import attach_ranks, column_ranks, score_up
+from patronage.operators.ranking import attach_ranks, column_ranks, histogram_sizes, score_up
 from patronage.schema import MONEY_SUM_TYPE
 
 
@@ -120,9 +120,11 @@ def midrank_score(df: DataFrame, column: str, key: str = "CustomerID") -> DataFr
     return scored.select(key, column, up.alias("score_up"), (F.lit(6) - up).alias("score_down"))
 
 
-def _scored(df: DataFrame, column: str, out: str, reverse: bool, keys: tuple[str, ...] = ()) -> DataFrame:
+def _scored(
+    df: DataFrame, column: str, out: str, reverse: bool, keys: tuple[str, ...] = (), rows: int | None = None
+) -> DataFrame:
     prefix = f"_{out}_"
-    ranks = column_ranks(df, column, *keys)
+    ranks = column_ranks(df, column, *keys, rows=rows)
     joined = attach_ranks(df, column, ranks, prefix)
     up = score_up(F.col(prefix + "below"), F.col(prefix + "at_most"), F.col(prefix + "n"))
     score = (F.lit(6) - up) if reverse else up
@@ -131,16 +133,24 @@ def _scored(df: DataFrame, column: str, out: str, reverse: bool, keys: tuple[str
     )
 
 
-def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = (), materialize: bool = True) -> DataFrame:
     """Recency, frequency and monetary scores 1-5, recency reversed.
 
     Monetary is ranked at four exact decimals, so equal spends tie. With
     ``keys`` (such as a snapshot id) customers are ranked within each key group.
+    With ``materialize`` the customer table is checkpointed first (the session
+    needs a checkpoint folder).
     """
     base = rfm.withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE))
-    base = _scored(base, "recency_days", "recency_score", True, keys)
-    base = _scored(base, "frequency", "frequency_score", False, keys)
-    base = _scored(base, "monetary", "monetary_score", False, keys)
+    if materialize:
+        # Ranking reads the whole population several times; pin it once in
+        # reliable checkpoint storage instead of recomputing its plan.
+        base = base.checkpoint(eager=True)
+    metrics = ["recency_days", "frequency", "monetary"]
+    sizes = histogram_sizes(base, {m: F.col(m) for m in metrics}, keys)
+    base = _scored(base, "recency_days", "recency_score", True, keys, sizes["recency_days"])
+    base = _scored(base, "frequency", "frequency_score", False, keys, sizes["frequency"])
+    base = _scored(base, "monetary", "monetary_score", False, keys, sizes["monetary"])
     return base.select(
         *keys,
         "CustomerID",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import cleaning, eda, insights, quality, rfm, segments, stats
 from patronage.operators import charts, snapshots
-from patronage.session import apply_recommended_conf, scratch_path
+from patronage.session import apply_recommended_conf, checkpoint_root, scratch_path
 from patronage.sources import sinks
 from patronage.sources.tables import read_lines, read_table, segment_scheme
 
@@ -35,8 +35,11 @@ def _rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _segmented(spark: SparkSession, folder: str) -> DataFrame:
+    """The segmented customer table, checkpointed: the tests and insights read it
+    many times, and the checkpoint cuts the scoring plan's lineage."""
+    checkpoint_root(spark)
     scored = rfm.rfm_scores(_rfm(spark, folder).drop("last_purchase"))
-    return segments.customer_segments(scored, _scheme(spark, folder))
+    return segments.customer_segments(scored, _scheme(spark, folder)).checkpoint(eager=True)
 
 
 # Raw-table profile and cleaning -------------------------------------------------
@@ -169,6 +172,7 @@ def midrank_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     return rfm.rfm_scores(_rfm(spark, folder).drop("last_purchase"))
 
 
@@ -301,9 +305,7 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 # Bundles ---------------------------------------------------------------------------
 
 def _segmented_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.plans.bundles import materialize
-
-    return materialize(_segmented(spark, folder))
+    return _segmented(spark, folder)
 
 
 def eda_bundle(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,3 +346,28 @@ def extract_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 
     apply_recommended_conf(spark)
     return manifest_check(read_table(spark, folder, "landing_csv"), read_table(spark, folder, "file_manifest"))
+
+
+# Whole runs ---------------------------------------------------------------------------
+
+def rfm_segmentation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job over ``invoice_lines``, writing every result below the checkpoint folder."""
+    from patronage.plans.pipeline import run_segmentation
+
+    lines = _lines(spark, folder)
+    return run_segmentation(spark, lines, _scheme(spark, folder), scratch_path(spark, "segmentation_run"), [folder])
+
+
+def csv_to_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from the raw CSV extracts, writing its tables below the checkpoint folder."""
+    from patronage.plans.pipeline import run_csv_segmentation
+
+    apply_recommended_conf(spark)
+    return run_csv_segmentation(
+        spark,
+        read_table(spark, folder, "landing_csv"),
+        read_table(spark, folder, "file_manifest"),
+        _scheme(spark, folder),
+        scratch_path(spark, "csv_segmentation_run"),
+        [folder],
+    )
