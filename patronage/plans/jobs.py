@@ -371,3 +371,53 @@ def csv_to_segments(spark: SparkSession, folder: str) -> DataFrame:
         scratch_path(spark, "csv_segmentation_run"),
         [folder],
     )
+
+
+# Streams over arriving lines -----------------------------------------------------------
+
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from patronage.streaming.arrivals import arrival_stream
+
+    apply_recommended_conf(spark)
+    return arrival_stream(spark, folder, "line_arrivals.parquet")
+
+
+def arrivals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    from patronage.streaming.arrivals import held_lines, run_merge
+
+    state = run_merge(_arrivals(spark, folder), scratch_path(spark, "arrivals_merge"), history=_lines(spark, folder))
+    return held_lines(spark, state)
+
+
+def arrivals_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    from patronage.streaming.arrivals import held_lines, run_merge
+
+    state = run_merge(_arrivals(spark, folder), scratch_path(spark, "arrivals_months"))
+    return eda.monthly_trends(held_lines(spark, state))
+
+
+def customer_rfm_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from patronage.streaming.arrivals import current_customer_rfm, latest_customers, run_merge
+
+    state = run_merge(
+        _arrivals(spark, folder), scratch_path(spark, "customer_upsert"), history=_lines(spark, folder),
+        track_customers=True,
+    )
+    return current_customer_rfm(latest_customers(spark, state))
+
+
+def streaming_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from patronage.streaming.arrivals import latest_segment_counts, run_merge
+
+    state = run_merge(
+        _arrivals(spark, folder), scratch_path(spark, "segment_counts_stream"), history=_lines(spark, folder),
+        scheme=_scheme(spark, folder),
+    )
+    return latest_segment_counts(spark, state)
+
+
+def arrivals_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from patronage.streaming.arrivals import dedup_arrivals, deduplicated_arrivals
+
+    root = dedup_arrivals(_arrivals(spark, folder), scratch_path(spark, "arrivals_dedup"))
+    return deduplicated_arrivals(spark, root)
