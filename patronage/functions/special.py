@@ -30,7 +30,7 @@ def beta_two_sided_p(r: Column, n: Column) -> Column:
         F.when(r.isNull() | (n < 2), F.lit(None).cast("double"))
         .when(n == 2, F.lit(1.0))
         .when(F.abs(r) >= 1.0, F.lit(0.0))
-        .otherwise(F.least(F.lit(1.0), p))
+        .when(p.isNotNull(), F.least(F.lit(1.0), p))
     )
 
 
@@ -44,4 +44,5 @@ def chi2_upper_tail(stat: Column, dof: Column) -> Column:
 
 def normal_two_sided_p(z: Column) -> Column:
     """Two-sided normal p for a non-negative z: min(1, erfc(z / sqrt 2))."""
-    return F.least(F.lit(1.0), _call("Erf", "erfc", z / F.lit(2.0**0.5)))
+    p = _call("Erf", "erfc", z / F.lit(2.0**0.5))
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), p))

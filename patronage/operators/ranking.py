@@ -175,7 +175,8 @@ def score_up(below: Column, at_most: Column, n: Column, levels: int = 5) -> Colu
     """
     num = F.lit(levels) * (below + at_most)
     den = F.lit(2) * n
-    return F.least(F.lit(levels), ((num - F.pmod(num, den)) / den).cast("bigint") + F.lit(1)).cast("int")
+    score = F.least(F.lit(levels), ((num - F.pmod(num, den)) / den).cast("bigint") + F.lit(1)).cast("int")
+    return F.when(below.isNotNull() & at_most.isNotNull() & n.isNotNull(), score)
 
 
 def exact_quantiles(

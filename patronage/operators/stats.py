@@ -39,7 +39,8 @@ def guarded_corr(x: Column, y: Column) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    return F.when(F.count_if(both) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # least/greatest skip nulls, so the clamp applies only to a defined r.
+    return F.when((F.count_if(both) >= 2) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def _pair_rows(wide: DataFrame, stat_name: str) -> DataFrame:
