@@ -50,9 +50,12 @@ def statistics_results(segmented: DataFrame, scheme: DataFrame) -> dict[str, Dat
     }
 
 
-def insight_results(segmented: DataFrame, scheme: DataFrame) -> dict[str, DataFrame]:
-    """All insight tables from the segmented table and the statistics."""
-    st = statistics_results(segmented, scheme)
+def insight_results(
+    segmented: DataFrame, scheme: DataFrame, statistics: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """All insight tables from the segmented table and the statistics (computed
+    here unless given)."""
+    st = statistics if statistics is not None else statistics_results(segmented, scheme)
     shares = insights.segment_shares(st["segment_profiles"])
     ranking = insights.segment_ranking(shares)
     characteristics = insights.segment_characteristics(segmented, scheme)
