@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from patronage.schema import MONEY_TYPE
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def clean_double(c: Column | str) -> Column:
     """A double column with NaN turned into null, so it counts as missing."""
     c = F.col(c) if isinstance(c, str) else c
@@ -57,16 +54,26 @@ def line_amount(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     return F.col(quantity).cast("decimal(20,0)") * clean_double(F.col(price)).cast(MONEY_TYPE)
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (
+        F.hour(ts).cast("bigint") * 3_600_000_000
+        + F.minute(ts).cast("bigint") * 60_000_000
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed whole days from ``start`` to ``end``, rounded down.
 
-    23:00 to 01:00 the next day is 0; the reverse is -1. Works on
-    ``TIMESTAMP_NTZ`` and is exact in integer arithmetic.
+    23:00 to 01:00 the next day is 0; the reverse is -1. Computed from calendar
+    dates and time of day, so wall-clock (``TIMESTAMP_NTZ``) values are never
+    shifted through a session time zone.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    micros = F.timestamp_diff("MICROSECOND", s, e)
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
+    return (days - F.when(_micros_of_day(e) < _micros_of_day(s), F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 
 
 def month_key(ts: Column | str = "InvoiceDate") -> Column:

@@ -58,12 +58,18 @@ def _as_column(reference_date: Column | dt.datetime | str | None, w: DataFrame)
 def customer_rfm_exact(w: DataFrame, reference_date: Column | dt.datetime | str | None = None) -> DataFrame:
     """Customer RFM with ``monetary`` kept as an exact decimal, for scoring."""
     ref = _as_column(reference_date, w)
-    return customer_totals(w).select(
-        "CustomerID",
-        "last_purchase",
-        whole_days_between(F.col("last_purchase"), ref).alias("recency_days"),
-        "frequency",
-        "monetary",
+    # The reference date is placed in its own column first so that its scalar
+    # subquery is evaluated once, not once per use.
+    return (
+        customer_totals(w)
+        .withColumn("_ref", ref)
+        .select(
+            "CustomerID",
+            "last_purchase",
+            whole_days_between(F.col("last_purchase"), F.col("_ref")).alias("recency_days"),
+            "frequency",
+            "monetary",
+        )
     )
 
 

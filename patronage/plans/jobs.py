@@ -30,8 +30,14 @@ def _scheme(spark: SparkSession, folder: str) -> DataFrame:
     return segment_scheme(spark, folder)
 
 
+def _reference_date(spark: SparkSession, folder: str):
+    """Latest valid purchase time. Repeated rows do not change a maximum, so it
+    is read from the valid raw lines without the working table's dedup shuffle."""
+    return rfm.reference_date_of(cleaning.remove_invalid(_lines(spark, folder)))
+
+
 def _rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.customer_rfm_exact(_working(spark, folder))
+    return rfm.customer_rfm_exact(_working(spark, folder), _reference_date(spark, folder))
 
 
 def _segmented(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +166,7 @@ def line_correlations(spark: SparkSession, folder: str) -> DataFrame:
 # Customers, scores and segments --------------------------------------------------
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.customer_rfm(_working(spark, folder))
+    return rfm.customer_rfm(_working(spark, folder), _reference_date(spark, folder))
 
 
 def customer_rfm_as_of(spark: SparkSession, folder: str) -> DataFrame:
