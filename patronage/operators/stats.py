@@ -321,13 +321,23 @@ def mann_whitney(
         sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - tie_term / (big_n * (big_n - 1))))
         z = F.try_divide(u_big - n1 * n2 / 2.0 - 0.5, sigma)
         exact_ok = (F.least(n1, n2) <= 8) & (tie_term == 0) & (n1 * n2 <= EXACT_MWU_MAX_CELLS)
+        # The rank-sum row is tiny; checking it first keeps the Python worker
+        # out of the plan whenever the exact distribution is not needed.
+        needs_exact = one.select(F.coalesce(exact_ok, F.lit(False)).alias("e")).where("e").limit(1).count() > 0
+        p_value = (
+            F.when(exact_ok, _exact_mwu_p(F.coalesce(exact_ok, F.lit(False)), n1, n2, u_big)).otherwise(
+                normal_two_sided_p(z)
+            )
+            if needs_exact
+            else normal_two_sided_p(z)
+        )
         parts.append(
             one.select(
                 F.lit(m).alias("metric"),
                 n1.cast("bigint").alias("n_champions"),
                 n2.cast("bigint").alias("n_lost"),
                 u1.alias("statistic"),
-                F.when(exact_ok, _exact_mwu_p(F.coalesce(exact_ok, F.lit(False)), n1, n2, u_big)).otherwise(normal_two_sided_p(z)).alias("p_value"),
+                p_value.alias("p_value"),
                 F.when(exact_ok, F.lit("exact")).otherwise(F.lit("normal")).alias("method"),
             )
         )
