@@ -142,8 +142,10 @@ def mix(
         ),
     )
     copies = F.col("epochs") + F.when(reached, 1).otherwise(0)
+    # Handed on by slot, so that no source's rows meet in one task.
+    taken_long = slots.join(taken_long, "source_key").select("source_key", "long", "slot", "long_taken")
     return (
-        placed.join(taken_long, "source_key", "left")
+        placed.join(taken_long, ["source_key", "long", "slot"], "left")
         .withColumn(
             "extra_here",
             F.when(F.col("long"), F.col("extra_here")).otherwise(
