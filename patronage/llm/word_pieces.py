@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose pieces a task remembers from one batch to the next.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> list[str]:
