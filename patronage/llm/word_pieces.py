@@ -12,10 +12,9 @@ import heapq
 import json
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose pieces a task remembers from one batch to the next.
-REMEMBERED_WORDS = 250_000
+_SLICE_ROWS = 500
+
+
+def _numbering() -> defaultdict[str, int]:
+    """A mapping that gives every new key the next number."""
+    out: defaultdict[str, int] = defaultdict()
+    out.default_factory = out.__len__
+    return out
+
+
+def _gather(flat: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of `flat` one after another, and their new bounds."""
+    sizes = np.diff(bounds)[chosen]
+    out = np.concatenate([[0], np.cumsum(sizes)])
+    return flat[np.arange(out[-1]) + np.repeat(bounds[chosen] - out[:-1], sizes)], out
 
 
 def _byte_letters() -> list[str]:
@@ -42,100 +54,139 @@ class WordPieces:
         """`vocabulary` is the JSON text of a tokenizer file of this kind."""
         spec = json.loads(vocabulary)
         model = spec["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
+        ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = self.ids | self.special
+        names = ids | self.special
         self.names_in_order = np.full(max(names.values()) + 1, "", object)
         self.names_in_order[[*names.values()]] = [*names]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words = regex.compile(pattern)
+        self.words = regex.compile(pattern + "|\n")
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = _byte_letters()
+        letters = _byte_letters()
+        self.inner = np.array([ids[x] for x in letters], np.int32)
+        self.last = np.array([ids[x + (model["end_of_word_suffix"] or "")] for x in letters], np.int32)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        made = {self.ids[a + b]: rank for rank, (a, b) in reversed([*enumerate(merges)])}
-        self.ranks = {}
-        for rank, (a, b) in enumerate(merges):
-            pair = self.ids[a], self.ids[b]
-            if max(made.get(pair[0], -1), made.get(pair[1], -1)) >= rank:
+        self.pairs = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32)
+        made = {int(c): rank for rank, c in reversed([*enumerate(self.pairs[:, 2])])}
+        for rank, (a, b, _) in enumerate(self.pairs):
+            if max(made.get(int(a), -1), made.get(int(b), -1)) >= rank:
                 raise ValueError(f"merge {rank} uses a piece that a later merge makes")
-            self.ranks[pair] = rank, self.ids[a + b]
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def pieces_of(self, words: list[str]) -> list[list[int]]:
-        """The pieces of each word, by an index of pairs over all of them."""
-        symbol: list[int] = []
-        first = []
-        for word in words:
-            first.append(len(symbol))
-            letters = [self.letters[b] for b in word.encode()]
-            letters[-1] += self.end
-            symbol.extend(self.ids[x] for x in letters)
-            symbol.append(-1)  # no pair reaches beyond a word
-        size, ranks = len(symbol), self.ranks
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        places: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for i, pair in enumerate(zip(symbol, symbol[1:], strict=False)):
-            if pair in ranks:
-                places[pair].append(i)
-        active = [(ranks[pair][0], pair) for pair in places]
-        heapq.heapify(active)
+        codes = self._code(self.pairs[:, 0], self.pairs[:, 1])
+        self.rank_order = np.argsort(codes)
+        self.codes = codes[self.rank_order]
+
+    @staticmethod
+    def _code(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left.astype(np.int64) << 32) | right
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair, -1 where there is none."""
+        code = self._code(left, right)
+        at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        return np.where(self.codes[at] == code, self.rank_order[at], -1)
+
+    def pieces_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all words one after another, and where each word's begin."""
+        data = np.frombuffer(("\n".join([*words, ""])).encode(), np.uint8)
+        stop = data == 10
+        symbol = self.inner[data]
+        before_stop = np.flatnonzero(stop[1:])
+        symbol[before_stop] = self.last[data[before_stop]]
+        symbol[stop] = -1  # no pair reaches beyond a word
+        after = np.arange(1, len(data) + 1, dtype=np.int32)
+        before = np.arange(-1, len(data) - 1, dtype=np.int32)
+        places: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def index(at: np.ndarray, rank: np.ndarray) -> None:
+            """Add positions to the lists of their pairs."""
+            order = np.argsort(rank, kind="stable")
+            at, rank = at[order], rank[order]
+            cuts = [*np.flatnonzero(rank[1:] != rank[:-1]) + 1, len(rank)]
+            begin = 0
+            for end, r in zip(cuts, rank[[c - 1 for c in cuts]].tolist(), strict=True):
+                if r in places:
+                    places[r].append(at[begin:end])
+                elif r >= 0:
+                    places[r] = [at[begin:end]]
+                    heapq.heappush(active, r)
+                begin = end
+
+        if len(data) > 1:
+            index(np.arange(len(data) - 1, dtype=np.int32), self._ranks(symbol[:-1], symbol[1:]))
         while active:
-            _, pair = heapq.heappop(active)
-            left, right = pair
-            made = ranks[pair][1]
-            for i in sorted(places.pop(pair)):
-                j = after[i]
-                if symbol[i] != left or j >= size or symbol[j] != right:
-                    continue
-                k = after[j]
-                symbol[i], symbol[j], after[i] = made, -2, k
-                if k < size:
-                    before[k] = i
-                near = []
-                if before[i] >= 0:
-                    near.append((before[i], (symbol[before[i]], made)))
-                if k < size:
-                    near.append((i, (made, symbol[k])))
-                for at, new in near:
-                    if new in ranks:
-                        if new not in places:
-                            heapq.heappush(active, (ranks[new][0], new))
-                        places[new].append(at)
-        out = []
-        for i in first:
-            own = []
-            while symbol[i] != -1:
-                own.append(symbol[i])
-                i = after[i]
-            out.append(own)
-        return out
-
-    def _cut(self, chunk: str) -> list[str]:
-        """The words of a text between special tokens."""
-        lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-        return self.words.findall(lower)
-
-    def encode(self, texts: Iterable[str]) -> list[list[int]]:
-        """The ids of each text."""
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {c for text in chunks for c in text if c not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, {c for text in chunks for c in text}
-        cut = {c: [p if p in self.special else self._cut(p) for p in self.cut_special.split(c)] for c in new}
-        words = list(dict.fromkeys(w for parts in cut.values() for p in parts if isinstance(p, list) for w in p))
-        pieces = dict(zip(words, self.pieces_of(words), strict=True))
-        for c, parts in cut.items():
-            own: list[int] = []
-            for p in parts:
-                if isinstance(p, str):
-                    own.append(self.special[p])
+            rank = heapq.heappop(active)
+            left, right, made = self.pairs[rank]
+            found = places.pop(rank)
+            i = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+            i = i[symbol[i] == left]
+            i = i[symbol[after[i]] == right]
+            if left == right and len(i) > 1:  # of overlapping pairs the first one merges
+                taken, free = [], -1
+                for k in i.tolist():
+                    if k >= free:
+                        taken.append(k)
+                        free = int(after[k]) + 1
+                i = np.array(taken, np.int32)
+            if not len(i):
+                continue
+            j = after[i]
+            k = after[j]
+            symbol[i], symbol[j], after[i], before[k] = made, -2, k, i
+            h = before[i]
+            h = h[h >= 0]
+            near = np.concatenate([h, i])
+            index(near, self._ranks(symbol[near], symbol[after[near]]))
+        kept = symbol >= 0
+        count = np.cumsum(kept)
+        return symbol[kept], np.concatenate([[0], count[stop]])
+
+    def _chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of texts without blanks and line feeds, and where each one's begin."""
+        # Special tokens stand as they are; all other text is composed and lower-cased
+        # character by character, so a sigma at the end of a word is like any other.
+        parts = [self.cut_special.split(c) if "<|" in c else [c] for c in chunks]
+        plain = unicodedata.normalize("NFC", "\n".join(p for own in parts for p in own[::2])).replace("Σ", "σ")
+        number = _numbering()
+        number["\n"]
+        cut = self.words.findall(plain.lower())
+        tokens = np.fromiter(map(number.__getitem__, cut), np.int64, len(cut))
+        flat, bounds = self.pieces_of([*number][1:])
+        gap = tokens == 0
+        first = np.concatenate([[0], np.cumsum(~gap)[gap], [len(tokens) - gap.sum()]])
+        flat, bounds = _gather(flat, bounds, tokens[~gap] - 1)
+        if len(first) == len(chunks) + 1:
+            return flat, bounds[first]
+        # Some chunk holds special tokens: put their ids between its parts.
+        out, sizes, k = [], [], 0
+        for own in parts:
+            size = 0
+            for place, part in enumerate(own):
+                if place % 2:
+                    out.append(np.array([self.special[part]], np.int32))
                 else:
-                    for w in p:
-                        own += pieces[w]
-            self.known[c] = tuple(own)
-        known = self.known
-        return [[i for c in text for i in known[c]] for text in chunks]
+                    out.append(flat[bounds[first[k]] : bounds[first[k + 1]]])
+                    k += 1
+                size += len(out[-1])
+            sizes.append(size)
+        return np.concatenate(out), np.concatenate([[0], np.cumsum(sizes)])
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of the column all ids one after another, and where each text's begin."""
+        number, read = _numbering(), []
+        for k in range(0, len(column), _SLICE_ROWS):
+            texts = column.slice(k, _SLICE_ROWS).fill_null("").to_pylist()
+            at, sizes = [np.zeros(0, np.int32)], [0]
+            for text in texts:
+                chunks = text.replace("\n", " ").split(" ")
+                at.append(np.fromiter(map(number.__getitem__, chunks), np.int32, len(chunks)))
+                sizes.append(len(chunks))
+            read.append((np.concatenate(at), np.cumsum(sizes)))
+        if read:
+            flat, bounds = self._chunks([*number])
+        for at, first in read:
+            ids, begin = _gather(flat, bounds, at)
+            yield ids, begin[first]
 
 
 @lru_cache(maxsize=1)
@@ -154,13 +205,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _loaded(vocabulary)
         for batch in batches:
-            for k in range(0, len(batch), 1000):
-                part = batch.slice(k, 1000)
-                ids = coder.encode(part.column("body").fill_null("").to_pylist())
-                sizes = np.cumsum([0, *map(len, ids)])
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes[-1])
+            row = 0
+            for ids, begin in coder.encode(batch.column("body")):
+                own = batch.column("id").slice(row, len(begin) - 1)
+                row += len(own)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat))],
+                    [own, pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids, pa.int32()))],
                     ["id", "ids"],
                 )
 
