@@ -17,6 +17,7 @@ automaton that its texts can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -44,78 +45,86 @@ class _Chunk:
         # Place in the text; 0 is the end mark before it, which is read but not scored.
         self.place = np.arange(len(tokens)) - start
         self.tokens = self.place > 0
-        keys, self.has = [], []
+        self.keys, self.at, self.has = [], [], []
         for k in range(1, order + 1):
             has = self.place >= max(1, k - 1)
+            keys, at = _distinct(ta.windows(tokens, k)[np.flatnonzero(has) - k + 1])
+            self.keys.append(keys)
+            self.at.append(at)
             self.has.append(has)
-            keys.append(ta.windows(tokens, k)[np.flatnonzero(has) - k + 1])
-        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        self.at = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
-
-    def counts(self, learn: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the texts marked in `learn`."""
-        out = np.zeros(len(self.keys), np.int64)
-        for has, at in zip(self.has, self.at, strict=True):
-            out += np.bincount(at[learn[self.row[has]]], minlength=len(out))
-        return out
-
-    def cuts(self, owners: int) -> np.ndarray:
-        """Where the keys of each owner begin, owners having equal ranges of keys."""
+
+    def requests(self, learn: np.ndarray, owners: int) -> Iterator[dict]:
+        """Each owner's keys with their counts in the texts marked in `learn`, by n-gram length."""
         bounds = np.array([(i << 64) // owners for i in range(owners)], np.uint64)
-        return np.append(np.searchsorted(self.keys, bounds), len(self.keys))
+        for k, (keys, at, has) in enumerate(zip(self.keys, self.at, self.has, strict=True)):
+            counts = np.bincount(at[learn[self.row[has]]], minlength=len(keys)).astype(np.uint32)
+            cuts = np.append(np.searchsorted(keys, bounds), len(keys))
+            for owner, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                # The owner stands for the highest bits, so their byte stays behind.
+                short = keys[a:b].view(np.uint8).reshape(-1, 8)[:, :7]
+                yield {"owner": owner, "length": k, "keys": short.tobytes(), "counts": counts[a:b].tobytes()}
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and each key's place among them."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    at = np.empty(len(keys), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[new], at
 
 
 def _bodies(table: pa.Table) -> pa.Array:
     return pa.concat_arrays([pa.array([], pa.string()), *table["body"].chunks])
 
 
+_REQUEST = pa.schema(
+    [("owner", pa.int32()), ("length", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("chunk", pa.int32())]
+)
+
+
 def _ask(table: pa.Table, order: int, owners: int) -> pa.Table:
-    chunk = _Chunk(_bodies(table), order)
-    counts = chunk.counts(table["learn"].to_numpy()).astype(np.uint32)
-    single = np.zeros(len(chunk.keys), bool)
-    single[chunk.at[0]] = True
-    cuts = chunk.cuts(owners)
-    parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.table(
-        {
-            "owner": pa.array(np.arange(owners, dtype=np.int32)),
-            "chunk": pa.array(np.full(owners, table["chunk"][0].as_py(), np.int32)),
-            "keys": pa.array([chunk.keys[p].tobytes() for p in parts], pa.binary()),
-            "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-            "single": pa.array([np.packbits(single[p]).tobytes() for p in parts], pa.binary()),
-        }
-    )
+    chunk, own = table["chunk"][0].as_py(), _Chunk(_bodies(table), order)
+    rows = [r | {"chunk": chunk} for r in own.requests(table["learn"].to_numpy(), owners)]
+    return pa.Table.from_pylist(rows, _REQUEST)
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """Corpus counts for every chunk's keys, and the owner's number of training tokens and words."""
-    asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    asked = [np.frombuffer(k, np.uint8).reshape(-1, 7) for k in table["keys"].to_pylist()]
     sizes = np.cumsum([len(k) for k in asked])
-    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    keys = np.zeros((sizes[-1], 8), np.uint8)
+    np.concatenate(asked, out=keys[:, :7])
+    keys, at = _distinct(keys.view(np.uint64).ravel())
     own = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
     total = np.bincount(at, weights=own, minlength=len(keys)).astype(np.int64)
-    single = np.zeros(len(keys), bool)
-    for bits, part in zip(table["single"].to_pylist(), np.split(at, sizes[:-1]), strict=True):
-        single[part[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part)).astype(bool)]] = True
+    parts = np.split(at, sizes[:-1])
+    word = np.zeros(len(keys), bool)
+    for length, part in zip(table["length"].to_pylist(), parts, strict=True):
+        if length == 0:
+            word[part] = True
     rows = table.num_rows
     return pa.table(
         {
             "chunk": table["chunk"],
             "owner": table["owner"],
-            "totals": pa.array([total[part].tobytes() for part in np.split(at, sizes[:-1])], pa.binary()),
-            "learned": pa.array(np.full(rows, total[single].sum())),
-            "different": pa.array(np.full(rows, (total[single] > 0).sum())),
+            "length": table["length"],
+            "totals": pa.array([total[part].tobytes() for part in parts], pa.binary()),
+            "learned": pa.array(np.full(rows, total[word].sum())),
+            "different": pa.array(np.full(rows, (total[word] > 0).sum())),
         }
     )
 
 
 def _score(texts: pa.Table, answers: pa.Table, order: int, strength: float) -> pa.Table:
     chunk = _Chunk(_bodies(texts), order)
-    answers = answers.sort_by("owner")
-    counts = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.int64)
-    learned, different = (int(answers[c].to_numpy().sum()) for c in ("learned", "different"))
+    answers = answers.sort_by([("length", "ascending"), ("owner", "ascending")])
+    totals, each = answers["totals"].to_pylist(), answers.num_rows // order
+    counts = [np.frombuffer(b"".join(totals[k * each : (k + 1) * each]), np.int64) for k in range(order)]
+    learned, different = (int(answers[c].to_numpy()[:each].sum()) for c in ("learned", "different"))
     rows, row = texts.num_rows, chunk.row[chunk.tokens]
-    seen = counts[chunk.at[0]]
+    seen = counts[0][chunk.at[0]]
     base = (seen + 1) / (learned + different + 1)
     # Every history's count stands at the token before: a word's at the word itself,
     # an end mark's at any end mark, since each text has one.
@@ -126,7 +135,7 @@ def _score(texts: pa.Table, answers: pa.Table, order: int, strength: float) -> p
     history[chunk.place == 0] = history[ends]
     for k in range(2, order + 1):
         at = np.flatnonzero(chunk.has[k - 1])
-        longer = counts[chunk.at[k - 1]]
+        longer = counts[k - 1][chunk.at[k - 1]]
         probability[at] = (longer + strength * probability[at]) / (history[at - 1] + strength)
         history = np.zeros_like(history)
         history[at] = longer
@@ -176,9 +185,9 @@ def score_texts(
         return _ask(own, order, owners)
 
     answers = (
-        chunks.applyInArrow(ask, "owner int, chunk int, keys binary, counts binary, single binary")
+        chunks.applyInArrow(ask, "owner int, length int, keys binary, counts binary, chunk int")
         .groupBy("owner")
-        .applyInArrow(_answer, "chunk int, owner int, totals binary, learned long, different long")
+        .applyInArrow(_answer, "chunk int, owner int, length int, totals binary, learned long, different long")
     )
     id_type = texts.schema["id"].dataType.simpleString()
 
