@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 # Histograms up to this many distinct values are ranked in one ordered window.
 SMALL_HISTOGRAM_ROWS = 200_000
-# Rank tables up to this many rows are broadcast when joined back to rows.
-BROADCAST_RANK_ROWS = 2_000_000
 # Number of range buckets for large histograms.
 RANGE_BUCKETS = 512
 
@@ -44,17 +42,13 @@ class Ranks:
     rows: int
     keys: tuple[str, ...] = ()
 
-    @property
-    def broadcastable(self) -> bool:
-        return self.rows <= BROADCAST_RANK_ROWS
-
     def lookup(self, prefix: str) -> DataFrame:
-        """The rank table with its columns prefixed, broadcast when its size allows."""
+        """The rank table with its columns prefixed."""
         t = self.table.select(
             *[F.col(k).alias(prefix + k) for k in self.keys],
             *[F.col(c).alias(prefix + c) for c in ("value", "cnt", "below", "at_most", "n")],
         )
-        return F.broadcast(t) if self.broadcastable else t
+        return t
 
 
 def histogram(df: DataFrame, value: Column | str, *keys: str) -> DataFrame:

@@ -83,15 +83,13 @@ def customer_rfm(w: DataFrame, reference_date: Column | dt.datetime | str | None
     return customer_rfm_exact(w, reference_date).withColumn("monetary", F.col("monetary").cast("double"))
 
 
-def customer_rfm_as_of(w: DataFrame, as_of_dates: DataFrame, max_snapshots: int = 10_000) -> DataFrame:
+def customer_rfm_as_of(w: DataFrame, as_of_dates: DataFrame) -> DataFrame:
     """Customer RFM against each reference date of ``as_of_dates``.
 
-    The customer totals are computed once; the few snapshot dates (a fixed,
-    size-checked table) are expanded per customer as an array, so no join is needed.
+    The customer totals are computed once and meet the dates as an array, so no
+    join is needed. The dates travel as text, which no session time zone shifts.
     """
-    snaps = as_of_dates.select("snapshot_id", "as_of").collect()
-    if len(snaps) > max_snapshots:
-        raise ValueError(f"{len(snaps)} snapshot dates exceed the limit of {max_snapshots}")
+    snaps = as_of_dates.select("snapshot_id", F.col("as_of").cast("timestamp_ntz").cast("string").alias("as_of")).collect()
     if not snaps:
         return customer_rfm(w).select(
             F.lit(None).cast("bigint").alias("snapshot_id"), "*"

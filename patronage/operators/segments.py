@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.expressions import line_amount, month_key
 
-MAX_SCHEME_ROWS = 100
-
 
 def scheme_rows(scheme: DataFrame) -> list[tuple[str, int, int]]:
-    """The scheme's rows, highest threshold first; the table is small and size-checked."""
-    rows = scheme.select("segment", "segment_order", "min_score_total").limit(MAX_SCHEME_ROWS + 1).collect()
-    if len(rows) > MAX_SCHEME_ROWS:
-        raise ValueError(f"a segment scheme has at most {MAX_SCHEME_ROWS} rows")
+    """The scheme's rows, highest threshold first; they become one CASE expression."""
+    rows = scheme.select("segment", "segment_order", "min_score_total").collect()
     return sorted(((r[0], r[1], r[2]) for r in rows), key=lambda r: -r[2])
 
 

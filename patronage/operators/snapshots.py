@@ -17,19 +17,16 @@ from patronage.operators.rfm import rfm_scores
 from patronage.operators.segments import customer_segments, scheme_rows
 from patronage.schema import MONEY_SUM_TYPE
 
-MAX_SNAPSHOTS = 1_000
 
-
-def _snapshot_list(as_of_dates: DataFrame) -> list[tuple[int, object]]:
-    rows = as_of_dates.select("snapshot_id", "as_of").limit(MAX_SNAPSHOTS + 1).collect()
-    if len(rows) > MAX_SNAPSHOTS:
-        raise ValueError(f"at most {MAX_SNAPSHOTS} snapshot dates are supported")
+def reference_dates(as_of_dates: DataFrame) -> list[tuple[int, str]]:
+    """Snapshot ids and dates in order of date, as text that no time zone shifts."""
+    rows = as_of_dates.select("snapshot_id", F.col("as_of").cast("timestamp_ntz").cast("string").alias("as_of")).collect()
     return sorted(((r["snapshot_id"], r["as_of"]) for r in rows), key=lambda r: (r[1], r[0]))
 
 
 def snapshot_customers(w: DataFrame, as_of_dates: DataFrame) -> DataFrame:
     """Per (snapshot, customer with a purchase before it): recency, frequency, exact spend."""
-    snaps = _snapshot_list(as_of_dates)
+    snaps = reference_dates(as_of_dates)
     k = len(snaps)
     spark = w.sparkSession
     if k == 0:
@@ -98,19 +95,19 @@ def snapshot_segments(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -
 
 def rfm_snapshot_series(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -> DataFrame:
     """Customers and spend per segment at each snapshot; all five segments, zeros included."""
-    snaps = _snapshot_list(as_of_dates)
+    snaps = reference_dates(as_of_dates)
     rows = scheme_rows(scheme)
     spark = w.sparkSession
     grid = spark.createDataFrame(
         [(s, d, name, order) for s, d in snaps for name, order, _ in rows],
-        "snapshot_id bigint, as_of timestamp_ntz, segment string, segment_order int",
-    )
+        "snapshot_id bigint, as_of string, segment string, segment_order int",
+    ).withColumn("as_of", F.col("as_of").cast("timestamp_ntz"))
     seg = snapshot_segments(w, as_of_dates, scheme)
     counts = seg.groupBy("snapshot_id", "segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum(F.col("monetary").cast(MONEY_SUM_TYPE)).alias("revenue")
     )
     return (
-        F.broadcast(grid)
+        grid
         .join(counts, ["snapshot_id", "segment"], "left")
         .select(
             "snapshot_id", "as_of", "segment", "segment_order",
@@ -126,11 +123,11 @@ def segment_migration(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -
 
     A customer absent from the earlier snapshot comes from 'New'.
     """
-    snaps = _snapshot_list(as_of_dates)
+    snaps = reference_dates(as_of_dates)
     spark = w.sparkSession
     order = spark.createDataFrame([(s, i) for i, (s, _) in enumerate(snaps)], "snapshot_id bigint, pos int")
     seg = snapshot_segments(w, as_of_dates, scheme).select("snapshot_id", "CustomerID", "segment").join(
-        F.broadcast(order), "snapshot_id"
+        order, "snapshot_id"
     )
     later = seg.where(F.col("pos") > 0).select(
         F.col("snapshot_id").alias("to_snapshot_id"), "CustomerID",
@@ -140,7 +137,7 @@ def segment_migration(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -
     prev_ids = order.select(F.col("pos"), F.col("snapshot_id").alias("from_snapshot_id"))
     return (
         later.join(earlier, ["CustomerID", "pos"], "left")
-        .join(F.broadcast(prev_ids), "pos")
+        .join(prev_ids, "pos")
         .groupBy("from_snapshot_id", "to_snapshot_id",
                  F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment")
         .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 import sys
 
 import math
+from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -248,35 +250,43 @@ def kruskal_wallis(segmented: DataFrame, scheme: DataFrame, metrics: tuple[str,
     return out
 
 
-# Above this many (n1 * n2) cells the exact Mann-Whitney null distribution is
-# not tabulated and the normal form is used instead.
-EXACT_MWU_MAX_CELLS = 20_000_000
+@lru_cache(maxsize=8)
+def _small_part_counts(parts: tuple[int, ...]) -> tuple[int, list[int]]:
+    """The period D and the coefficients of the product of (1 - q^D) / (1 - q^a) over all parts a."""
+    period = math.lcm(*parts)
+    coef = np.array([1], dtype=object)
+    for a in parts:
+        wide = np.zeros(len(coef) + period - a, dtype=object)
+        for shift in range(0, period, a):
+            wide[shift : shift + len(coef)] += coef
+        coef = wide
+    return period, coef.tolist()
 
 
-def _exact_mwu_sf(n1: int, n2: int, u: float) -> float:
-    """P(U >= u) under the null with no ties, from the Gaussian binomial coefficient.
+def _sums_up_to(total: int, parts: tuple[int, ...]) -> int:
+    """In how many ways whole multiples of the parts add up to ``total``."""
+    if total < 0:
+        return 0
+    period, coef = _small_part_counts(parts)
+    k = len(parts) - 1
+    return sum(coef[r] * math.comb((total - r) // period + k, k) for r in range(total % period, min(total, len(coef) - 1) + 1, period))
 
-    The counts of U = 0..n1*n2 are the coefficients of [n1+n2 choose n1]_q,
-    built as the product of (1 - q^(n2+i)) / (1 - q^i) for i = 1..min(n1, n2).
+
+def _exact_mwu_tail(n1: int, n2: int, u: float) -> float:
+    """P(U >= u) under the null with no ties, in whole numbers for groups of any size.
+
+    By symmetry this is P(U <= n1 n2 - u). The arrangements with U = k are the
+    coefficients of the product of (1 - q^(n+i)) / (1 - q^i) for i = 1..m, m being
+    the smaller group and n the larger; the numerator has 2^m terms.
     """
     m, n = min(n1, n2), max(n1, n2)
-    size = m * n + 1
-    coef = np.zeros(size, dtype=np.float64)
-    coef[0] = 1.0
-    for i in range(1, m + 1):
-        shift = n + i
-        if shift < size:
-            coef[shift:] -= coef[: size - shift].copy()
-        for start in range(i):
-            coef[start::i] = np.cumsum(coef[start::i])
-    coef = np.maximum(coef, 0.0)
-    total = coef.sum()
-    k = int(math.ceil(u - 1e-9))
-    if k <= 0:
-        return 1.0
-    if k >= size:
-        return 0.0
-    return float(coef[k:].sum() / total)
+    most = n1 * n2 - math.ceil(u - 1e-9)
+    parts = (1, *range(1, m + 1))
+    count = 0
+    for chosen in range(1 << m):
+        picked = [i for i in range(1, m + 1) if chosen >> (i - 1) & 1]
+        count += (-1) ** len(picked) * _sums_up_to(most - sum(n + i for i in picked), parts)
+    return float(Fraction(count, math.comb(n1 + n2, n1)))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -284,7 +294,7 @@ def _exact_mwu_p(ok: pd.Series, n1: pd.Series, n2: pd.Series, u: pd.Series) -> p
     out = []
     for flag, a, b, x in zip(ok, n1, n2, u):
         if flag is True or flag == 1:
-            out.append(min(1.0, 2.0 * _exact_mwu_sf(int(a), int(b), float(x))))
+            out.append(min(1.0, 2.0 * _exact_mwu_tail(int(a), int(b), float(x))))
         else:
             out.append(None)
     return pd.Series(out, dtype="float64")
@@ -320,7 +330,7 @@ def mann_whitney(
         u_big = F.greatest(u1, n1 * n2 - u1)
         sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - tie_term / (big_n * (big_n - 1))))
         z = F.try_divide(u_big - n1 * n2 / 2.0 - 0.5, sigma)
-        exact_ok = (F.least(n1, n2) <= 8) & (tie_term == 0) & (n1 * n2 <= EXACT_MWU_MAX_CELLS)
+        exact_ok = (F.least(n1, n2) <= 8) & (tie_term == 0)
         # The rank-sum row is tiny; checking it first keeps the Python worker
         # out of the plan whenever the exact distribution is not needed.
         needs_exact = one.select(F.coalesce(exact_ok, F.lit(False)).alias("e")).where("e").limit(1).count() > 0

@@ -86,10 +86,9 @@ def chart_results(segmented: DataFrame, scheme: DataFrame) -> dict[str, DataFram
     }
 
 
-def result_sizes(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per result: its name and row count (runs every result)."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-        F.lit(name).alias("result"), "rows") for name, df in results.items()]
+def result_rows(results: dict[str, DataFrame]) -> DataFrame:
+    """All rows of all results: the result's name and the row as JSON."""
+    parts = [df.select(F.lit(name).alias("result"), F.to_json(F.struct("*")).alias("row")) for name, df in results.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -59,7 +59,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def required_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.required_fields(_lines(spark, folder))
+    return cleaning.required_fields(cleaning.require_fields(_lines(spark, folder)))
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,27 +315,27 @@ def _segmented_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eda_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.plans.bundles import eda_results, materialize, result_sizes
+    from patronage.plans.bundles import eda_results, materialize, result_rows
 
-    return result_sizes(eda_results(materialize(_working(spark, folder))))
+    return result_rows(eda_results(materialize(_working(spark, folder))))
 
 
 def statistics_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.plans.bundles import result_sizes, statistics_results
+    from patronage.plans.bundles import result_rows, statistics_results
 
-    return result_sizes(statistics_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
+    return result_rows(statistics_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
 
 
 def insights_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.plans.bundles import insight_results, result_sizes
+    from patronage.plans.bundles import insight_results, result_rows
 
-    return result_sizes(insight_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
+    return result_rows(insight_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
 
 
 def chart_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.plans.bundles import chart_results, result_sizes
+    from patronage.plans.bundles import chart_results, result_rows
 
-    return result_sizes(chart_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
+    return result_rows(chart_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
 
 
 # CSV extracts -----------------------------------------------------------------------

@@ -136,7 +136,8 @@ class ArrivalMerger:
             new = lines
         target = f"{self.state.held}/epoch={epoch}"
         new.write.mode("overwrite").partitionBy("invoice_month").parquet(target)
-        added = spark.read.parquet(target)
+        # An epoch that adds nothing leaves no file to take the schema from.
+        added = spark.read.schema(new.schema).parquet(target)
         if self.track_customers:
             self._upsert_customers(spark, added, before, epoch)
         stats = batch.agg(F.max("batch_id").alias("last_batch_id"), F.max("arrived_at").alias("last_arrived_at"))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import eda, insights, stats
-from patronage.operators.stats import _exact_mwu_sf
+from patronage.operators.stats import _exact_mwu_tail
 from patronage.sources.tables import segment_scheme
 from tests.helpers import lines, ts
 
@@ -61,7 +61,7 @@ def test_exact_mann_whitney_distribution_matches_enumeration():
     total = sum(counts.values())
     for u in range(n1 * n2 + 1):
         brute = sum(c for k, c in counts.items() if k >= u) / total
-        assert _exact_mwu_sf(n1, n2, u) == pytest.approx(brute)
+        assert _exact_mwu_tail(n1, n2, u) == pytest.approx(brute)
 
 
 def test_mann_whitney_absent_when_group_empty(spark):
