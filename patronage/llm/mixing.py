@@ -81,14 +81,14 @@ def mix(
         F.coalesce(F.concat(F.lit("a"), F.col(source_col)), F.lit("b")).alias("source_key"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
-    ).checkpoint()
+    ).withColumn("slot", F.shiftrightunsigned("draw", 64 - SLOTS.bit_length() + 1)).checkpoint()
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, most_repeats)
 
-    rows = sized.join(targets, "source_key").select(
-        "*",
-        (F.col("size") * 100 > F.col("source_size")).alias("long"),
-        F.shiftrightunsigned("draw", 64 - SLOTS.bit_length() + 1).alias("slot"),
+    # Every slot gets its source's target, so that no source's rows meet in one task.
+    every_slot = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLOTS - 1).cast("long")))
+    rows = sized.join(targets.withColumn("slot", every_slot), ["source_key", "slot"]).withColumn(
+        "long", F.col("size") * 100 > F.col("source_size")
     )
     line = Window.partitionBy("source_key", "long").orderBy("slot")
     slots = (
@@ -142,7 +142,7 @@ def mix(
         ),
     )
     copies = F.col("epochs") + F.when(reached, 1).otherwise(0)
-    # Handed on by slot, so that no source's rows meet in one task.
+    # Handed on by slot, for the same reason.
     taken_long = slots.join(taken_long, "source_key").select("source_key", "long", "slot", "long_taken")
     return (
         placed.join(taken_long, ["source_key", "long", "slot"], "left")
