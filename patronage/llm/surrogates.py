@@ -23,8 +23,9 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _ADDRESS = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)")
 _DATE = re.compile(r"(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4})(?!\d)")
 # Addresses and dates come first, so that a number after them is not taken for their rest.
+# Nor does a number begin with the minutes of a time.
 _NUMBER = re.compile(
-    rf"(?<![\w.,])(?:{_ADDRESS.pattern}|{_DATE.pattern}|(?:\+|\(?(?=\d))[\d(](?:[ ().-]{{0,2}}\d){{6,}}(?!\w))"
+    rf"(?<![\w.,])(?!(?<=\d:)\d\d\b)(?:{_ADDRESS.pattern}|{_DATE.pattern}|(?:\+|\(?(?=\d))[\d(](?:[ ().-]{{0,2}}\d){{6,}}(?!\w))"
 )
 _VALUE = re.compile(r"[:=]\s*[\"']?([A-Za-z0-9_/+.~-]{8,})")
 _SECRET_NAME = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api[_ -]?key)[\"']?\s*$")

@@ -187,3 +187,10 @@ def test_surrogates(spark):
     assert set(new[4]) == {"иван", "петров", "10.0.0.1"} and re.fullmatch("[А-я]+", new[4]["иван"])
     assert re.fullmatch(r"\+\d\d \d\d \d{7}", new[1]["+49 30 1234567"]) and out[3].text is None
     assert not any(old in (out[i].text or "").lower() for i, own in new.items() for old in own)
+
+
+def test_times_and_dates_stay_apart_from_numbers():
+    # The telephone number is made up for the test.
+    for before in ("12:30 ", "2024-05-06 ", "9:15 2024-05-06 "):
+        text = before + "030 1234567"
+        assert surrogates.find_entities(text) == [(len(before), len(text), "phone", "0301234567")]
