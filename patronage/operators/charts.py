@@ -70,10 +70,9 @@ def segment_box_stats(segmented: DataFrame) -> DataFrame:
     """Spend quartiles (exact, interpolated), whiskers at 1.5 IQR and outlier counts
     per non-empty segment."""
     known = segmented.where(F.col("segment").isNotNull() & F.col("monetary").isNotNull())
-    q = exact_quantiles(
-        known, F.col("monetary").cast("double"), {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["segment"]
-    )
-    return _box(known, q)
+    spend = {"m": F.col("monetary").cast("double")}
+    q = exact_quantiles(known, spend, {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["segment"])
+    return _box(known, q.select("segment", F.col("m_q1").alias("q1"), F.col("m_median").alias("median"), F.col("m_q3").alias("q3")))
 
 
 def approx_segment_box_stats(segmented: DataFrame, accuracy: int = 10_000) -> DataFrame:

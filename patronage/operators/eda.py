@@ -6,34 +6,41 @@ aggregation, so each is one scan plus a small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import clean_double, line_amount, month_key
-from patronage.operators.ranking import exact_quantiles
+from patronage.operators.ranking import quantile, running_counts, value_counts
 from patronage.operators.stats import guarded_corr
 
 
 def dataset_summary(w: DataFrame) -> DataFrame:
     """Lines, distinct customers, invoices and countries, date range, revenue, mean line values.
 
-    The three exact distinct counts are taken from one shared pass: each
-    distinct key set is deduplicated map-side before the shuffle.
+    Lines are first reduced to one row per (customer, invoice, country), so the
+    exact distinct counts expand invoices instead of lines.
     """
-    base = w.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+    price = clean_double("UnitPrice")
+    invoices = w.groupBy("CustomerID", "InvoiceNo", "Country").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.min("InvoiceDate").alias("first_date"),
         F.max("InvoiceDate").alias("last_date"),
-        F.sum(line_amount()).cast("double").alias("total_revenue"),
-        F.avg(F.col("Quantity").cast("double")).alias("mean_quantity"),
-        F.avg(clean_double("UnitPrice")).alias("mean_unit_price"),
+        F.sum(line_amount()).alias("amount"),
+        F.sum(F.col("Quantity").cast("double")).alias("quantity"),
+        F.count("Quantity").alias("quantities"),
+        F.sum(price).alias("price"),
+        F.count(price).alias("prices"),
+    )
+    return invoices.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.count_distinct("CustomerID").cast("bigint").alias("customers"),
         F.count_distinct("InvoiceNo").cast("bigint").alias("invoices"),
         F.count_distinct("Country").cast("bigint").alias("countries"),
-    )
-    return base.select(
-        "rows", "customers", "invoices", "countries", "first_date", "last_date",
-        "total_revenue", "mean_quantity", "mean_unit_price",
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("amount").cast("double").alias("total_revenue"),
+        F.try_divide(F.sum("quantity"), F.sum("quantities")).alias("mean_quantity"),
+        F.try_divide(F.sum("price"), F.sum("prices")).alias("mean_unit_price"),
     )
 
 
@@ -73,57 +80,55 @@ def country_revenue(w: DataFrame) -> DataFrame:
     ).orderBy("revenue_rank")
 
 
-def _distribution(w: DataFrame, column: str, approx: bool, accuracy: int) -> DataFrame:
-    v = clean_double(F.col(column).cast("double"))
-    moments = w.agg(
-        F.count(v).cast("bigint").alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        *(
-            [F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q")]
-            if approx
-            else []
-        ),
-    )
-    if approx:
-        moments = moments.select(
-            "*", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75")
-        ).drop("_q")
-    else:
-        # Both sides are single-row aggregates; stacking them and taking each
-        # column's one non-null value combines them without a join.
-        quartiles = exact_quantiles(w, v, {"q25": 0.25, "median": 0.5, "q75": 0.75})
-        stacked = moments.unionByName(quartiles, allowMissingColumns=True)
-        moments = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
-    return moments.select(
-        F.lit(column).alias("column_name"), "count", "mean", "stddev", "min", "q25", "median", "q75", "max"
-    )
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def numeric_distribution(w: DataFrame, columns: tuple[str, ...] = ("Quantity", "UnitPrice")) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
 
-    Quartiles interpolate linearly at position p (n - 1) and come from exact
-    rank counts over each column's value histogram.
+    Everything follows from how often each distinct value occurs, so the lines
+    are read once. Quartiles interpolate linearly at position p (n - 1). A
+    column without values has count 0 and nulls.
     """
-    parts = [_distribution(w, c, False, 0) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = value_counts(w, {c: clean_double(F.col(c).cast("double")) for c in columns})
+    times = F.col("cnt").cast("double")
+    means = counts.groupBy("metric").agg((F.sum(F.col("value") * times) / F.sum(times)).alias("mean"))
+    off = F.col("value") - F.col("mean")
+    found = (
+        running_counts(counts)
+        .join(means, "metric")
+        .groupBy("metric")
+        .agg(
+            F.sum("cnt").alias("count"),
+            F.first("mean").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(off * off * times), F.sum(times) - 1)).alias("stddev"),
+            F.min("value").alias("min"),
+            *[quantile(p).alias(name) for name, p in QUARTILES.items()],
+            F.max("value").alias("max"),
+        )
+    )
+    names = w.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, F.col("column_name") == F.col("metric"), "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", "stddev", "min", *QUARTILES, "max",
+    )
 
 
 def approx_numeric_distribution(
     w: DataFrame, columns: tuple[str, ...] = ("Quantity", "UnitPrice"), accuracy: int = 10_000
 ) -> DataFrame:
     """``numeric_distribution`` with quartiles from a fixed-size sketch (rank error 1/accuracy)."""
-    parts = [_distribution(w, c, True, accuracy) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def row(c: str) -> Column:
+        v = clean_double(F.col(c).cast("double"))
+        return F.struct(
+            F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"),
+            *[F.percentile_approx(v, p, accuracy).alias(name) for name, p in QUARTILES.items()],
+            F.max(v).alias("max"),
+        )
+
+    return w.agg(F.array(*[row(c) for c in columns]).alias("rows")).select(F.inline("rows"))
 
 
 def monthly_trends(w: DataFrame) -> DataFrame:

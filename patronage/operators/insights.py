@@ -108,11 +108,11 @@ def segment_revenue_exact(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
         F.sum(money).alias("revenue_exact"),
         F.avg(money).alias("mean_exact"),
     )
-    med = exact_quantiles(known, F.col("monetary").cast("double"), {"median": 0.5}, ["segment"])
+    med = exact_quantiles(known, {"monetary": F.col("monetary").cast("double")}, {"median": 0.5}, ["segment"])
     joined = (
         segment_dimension(scheme)
         .join(per, "segment", "left")
-        .join(F.broadcast(med), "segment", "left")
+        .join(med.withColumnRenamed("monetary_median", "median"), "segment", "left")
         .withColumn("customers", F.coalesce("customers", F.lit(0)).cast("bigint"))
         .withColumn("revenue_exact", F.coalesce("revenue_exact", F.lit(0).cast(MONEY_SUM_TYPE)))
     )

@@ -1,212 +1,138 @@
-"""Exact global mid-ranks without moving every row to one task.
+"""Exact global ranks and quantiles without moving every row to one task.
 
 Scores and rank tests need, for each value v of a column, ``below`` (values
 < v) and ``at_most`` (values <= v) over all rows. A bare ``Window.orderBy``
 would sort the whole column in one task. Instead:
 
-1. Reduce the column to a histogram ``(value, cnt)``; a value held by a third
-   of all rows is one histogram row, so repeated values never create skew.
-2. If the histogram is small (few distinct values, as for recency or
-   frequency), one ordered window over it is cheap and bounded.
-3. Otherwise, cut the value range into buckets at approximate quantiles of the
-   distinct values (fixed literals, so every branch of the plan agrees), take
-   a running count inside each bucket, and add each bucket's offset from a
-   running sum over the few bucket totals.
-
-The cut points only balance the work; the counts are exact either way.
+1. Columns are stacked and reduced to ``(metric, value, cnt)``; a value held by
+   a third of all rows is one row here, so repeated values never create skew.
+2. Values fall into buckets of about 0.4 percent relative width. The bucket
+   depends on the value alone, so every branch of the plan agrees on it.
+3. A running count inside each bucket plus the bucket's offset gives the rank.
+   The offsets run over bucket totals, a few thousand rows whatever the input.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Histograms up to this many distinct values are ranked in one ordered window.
-SMALL_HISTOGRAM_ROWS = 200_000
-# Number of range buckets for large histograms.
-RANGE_BUCKETS = 512
-
-
-@dataclass
-class Ranks:
-    """Rank counts per distinct value (and per key, when keyed).
-
-    ``table`` has the key columns, then ``value, cnt, below, at_most, n`` where
-    ``n`` counts the non-null values of the value's key group.
-    """
+# Buckets per unit of ln(1 + |value|).
+BUCKETS_PER_UNIT = 256
+# ln(1 + largest double), so that infinite values get a bucket too.
+LARGEST_LOG = 710.0
 
-    table: DataFrame
-    rows: int
-    keys: tuple[str, ...] = ()
 
-    def lookup(self, prefix: str) -> DataFrame:
-        """The rank table with its columns prefixed."""
-        t = self.table.select(
-            *[F.col(k).alias(prefix + k) for k in self.keys],
-            *[F.col(c).alias(prefix + c) for c in ("value", "cnt", "below", "at_most", "n")],
-        )
-        return t
+def stacked_values(values: dict[str, Column]) -> Column:
+    """One (metric, value) row per entry; the columns must share one type."""
+    return F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in values.items()]))
 
 
-def histogram(df: DataFrame, value: Column | str, *keys: str) -> DataFrame:
-    """``(*keys, value, cnt)`` over non-null values; partial counts before the shuffle."""
-    v = F.col(value) if isinstance(value, str) else value
+def value_counts(df: DataFrame, values: dict[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, metric, value, cnt)`` over the non-null values of all given columns."""
     return (
-        df.select(*keys, v.alias("value"))
+        df.select(*keys, stacked_values(values))
         .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
+        .groupBy(*keys, "metric", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 
 
-def ranks_from_histogram(
-    hist: DataFrame, keys: tuple[str, ...] | list[str] = (), rows: int | None = None
-) -> Ranks:
-    """Exact ``below``, ``at_most`` and ``n`` for every (key, value) of a histogram.
+def running_counts(counts: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFrame:
+    """Add exact ``below``, ``at_most`` and ``n`` to one row per (keys, value).
 
-    ``rows`` is the histogram's size when already known; otherwise one small
-    job measures it (and, when large, one places the bucket cuts). Returns a
-    lazy rank table.
+    ``n`` counts the values of the row's key group. Null keys form a group.
     """
-    keys = tuple(keys)
-    if rows is None:
-        rows = int(hist.agg(F.count(F.lit(1)).alias("rows")).first()["rows"])
-    if rows <= SMALL_HISTOGRAM_ROWS:
-        w = Window.partitionBy(*keys).orderBy("value").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        table = hist.withColumn("at_most", F.sum("cnt").over(w)).withColumn(
-            "n", F.sum("cnt").over(Window.partitionBy(*keys))
-        )
-    else:
-        table = _bucketed_running_count(hist, keys)
-    table = table.select(
-        *keys,
-        "value",
-        F.col("cnt").cast("bigint").alias("cnt"),
-        (F.col("at_most") - F.col("cnt")).cast("bigint").alias("below"),
-        F.col("at_most").cast("bigint").alias("at_most"),
-        F.col("n").cast("bigint").alias("n"),
-    )
-    return Ranks(table, rows, keys)
-
-
-def _bucketed_running_count(hist: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    fractions = [i / RANGE_BUCKETS for i in range(1, RANGE_BUCKETS)]
-    accuracy = max(10_000, 4 * RANGE_BUCKETS)
-    cuts = hist.agg(
-        F.percentile_approx(F.col("value").cast("double"), fractions, accuracy).alias("cuts")
-    ).first()["cuts"]
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
-    bucketed = Bucketizer(
-        splits=splits, inputCol="value_d", outputCol="bucket", handleInvalid="keep"
-    ).transform(hist.withColumn("value_d", F.col("value").cast("double")))
-    totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
-    offsets = totals.select(
-        *keys,
-        "bucket",
-        F.coalesce(
-            F.sum("bucket_cnt").over(
-                Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("offset"),
-        F.sum("bucket_cnt").over(Window.partitionBy(*keys)).alias("n"),
+    size = F.least(F.log1p(F.abs(F.col("value").cast("double"))), F.lit(LARGEST_LOG))
+    bucket = F.floor(F.signum(F.col("value").cast("double")) * size * BUCKETS_PER_UNIT)
+    bucketed = counts.withColumn("_bucket", bucket)
+    per_key = Window.partitionBy(*[f"_of_{k}" for k in keys])
+    offsets = (
+        bucketed.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_bucket").alias("_of_bucket"))
+        .agg(F.sum("cnt").alias("_total"))
+        .withColumn("_before", F.sum("_total").over(per_key.orderBy("_of_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("n", F.sum("_total").over(per_key))
+        .drop("_total")
     )
-    within = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    same = reduce(
+        Column.__and__,
+        [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys],
+        F.col("_bucket") == F.col("_of_bucket"),
     )
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_most = F.col("_inside") + F.coalesce("_before", F.lit(0))
     return (
-        bucketed.withColumn("at_most_in_bucket", F.sum("cnt").over(within))
-        .join(F.broadcast(offsets), [*keys, "bucket"])
-        .withColumn("at_most", F.col("offset") + F.col("at_most_in_bucket"))
-        .drop("value_d", "bucket", "offset", "at_most_in_bucket")
+        bucketed.withColumn("_inside", F.sum("cnt").over(inside))
+        .join(offsets, same)
+        .select(*counts.columns, (at_most - F.col("cnt")).alias("below"), at_most.alias("at_most"), "n")
     )
 
 
-def column_ranks(df: DataFrame, value: Column | str, *keys: str, rows: int | None = None) -> Ranks:
-    """Exact rank counts of the non-null values of one column (per key group)."""
-    return ranks_from_histogram(histogram(df, value, *keys), keys, rows)
+def midrank() -> Column:
+    """Mean of the 1-based ranks that equal values span: (below + at_most + 1) / 2."""
+    return (F.col("below") + F.col("at_most") + F.lit(1)).cast("double") / F.lit(2.0)
 
 
-def histogram_sizes(df: DataFrame, columns: dict[str, Column], keys: tuple[str, ...] = ()) -> dict[str, int]:
-    """Distinct (key, value) counts of several columns, measured in one job."""
-    if not columns:
-        return {}
-    row = df.agg(
+def score_starts(df: DataFrame, values: dict[str, Column], keys: Sequence[str] = (), levels: int = 5) -> DataFrame:
+    """The smallest value of each score 2..levels, as columns ``<metric>_<score>``, per key group.
+
+    A value's score is floor(levels (below + at_most) / (2 n)) + 1, at most
+    ``levels``, in whole numbers. It never falls as values grow, so these few
+    starts score every row without a join on values.
+    """
+    ranked = running_counts(value_counts(df, values, keys), (*keys, "metric"))
+    reached = F.lit(levels) * (F.col("below") + F.col("at_most"))
+    return ranked.groupBy(*keys).agg(
         *[
-            F.count_distinct(*[F.col(k) for k in keys], c).alias(name)
-            if keys
-            else F.count_distinct(c).alias(name)
-            for name, c in columns.items()
+            F.min(
+                F.when((F.col("metric") == m) & (reached >= F.lit(2 * (level - 1)) * F.col("n")), F.col("value"))
+            ).alias(f"{m}_{level}")
+            for m in values
+            for level in range(2, levels + 1)
         ]
-    ).first()
-    return {name: int(row[name]) for name in columns}
+    )
 
 
-def attach_ranks(df: DataFrame, value: str, ranks: Ranks, prefix: str) -> DataFrame:
-    """Left-join rank columns (``<prefix>below`` ...) onto ``df`` rows by key and value."""
-    lk = ranks.lookup(prefix)
-    cond = F.col(value) == lk[prefix + "value"]
-    for k in ranks.keys:
-        cond = cond & (F.col(k) == lk[prefix + k])
-    out = df.join(lk, cond, "left")
-    return out.drop(*[prefix + k for k in ranks.keys], prefix + "value", prefix + "cnt")
+def score_from_starts(value: Column, metric: str, levels: int = 5) -> Column:
+    """1..levels by the ``score_starts`` columns next to the value; null for a null value."""
+    passed = [
+        F.when(value >= F.col(f"{metric}_{level}"), F.lit(1)).otherwise(F.lit(0)) for level in range(2, levels + 1)
+    ]
+    return F.when(value.isNotNull(), reduce(Column.__add__, passed, F.lit(1)))
 
 
-def midrank(below: Column, at_most: Column) -> Column:
-    """Mean of the 1-based ranks a tie group spans: (below + at_most + 1) / 2."""
-    return (below + at_most + F.lit(1)).cast("double") / F.lit(2.0)
+def with_score_starts(df: DataFrame, starts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Put the starts of a row's key group next to it; without keys, the one row of starts."""
+    if keys:
+        return df.join(starts, list(keys), "left")
+    return df.withColumn("_starts", starts.select(F.struct("*")).scalar()).select(*df.columns, "_starts.*")
 
 
-def score_up(below: Column, at_most: Column, n: Column, levels: int = 5) -> Column:
-    """1..levels from the mid-rank position: floor(levels (below + at_most) / (2 n)) + 1.
+def quantile(p: float, metric: str | None = None) -> Column:
+    """Aggregate over ``running_counts`` rows: the linearly interpolated quantile.
 
-    Exact integer arithmetic; equal values always share a score.
+    Over n sorted values it sits at position p (n - 1), counted from 0. A value
+    covers the positions from ``below`` to ``at_most`` - 1.
     """
-    num = F.lit(levels) * (below + at_most)
-    den = F.lit(2) * n
-    score = F.least(F.lit(levels), ((num - F.pmod(num, den)) / den).cast("bigint") + F.lit(1)).cast("int")
-    return F.when(below.isNotNull() & at_most.isNotNull() & n.isNotNull(), score)
+    chosen = F.lit(True) if metric is None else F.col("metric") == metric
+    place = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
+
+    def value_at(position: Column) -> Column:
+        covered = chosen & (F.col("below") <= position) & (position < F.col("at_most"))
+        return F.max(F.when(covered, F.col("value").cast("double")))
+
+    low = value_at(F.floor(place))
+    return low + F.max(F.when(chosen, place - F.floor(place))) * (value_at(F.ceil(place)) - low)
 
 
 def exact_quantiles(
-    df: DataFrame, value: Column | str, probs: dict[str, float], keys: tuple[str, ...] | list[str] = ()
+    df: DataFrame, values: dict[str, Column], probs: dict[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles per key group, from rank counts.
-
-    For probability p over n sorted values the result sits at 0-based position
-    h = p (n - 1), between the values at floor(h) and ceil(h). Each distinct
-    value covers positions [below, at_most - 1], so only the histogram rows
-    covering those positions are kept: memory never holds a group's values.
-    Returns the key columns plus one double column per entry of ``probs``.
-    """
-    keys = tuple(keys)
-    ranks = column_ranks(df, value, *keys)
-    t = ranks.table.withColumn("v", F.col("value").cast("double"))
-    aggs = []
-    for name, p in probs.items():
-        h = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
-        lo = F.floor(h).cast("bigint")
-        hi = F.ceil(h).cast("bigint")
-        frac = h - F.floor(h)
-        covers_lo = (F.col("below") <= lo) & (lo < F.col("at_most"))
-        covers_hi = (F.col("below") <= hi) & (hi < F.col("at_most"))
-        v_lo = F.max(F.when(covers_lo, F.col("v")))
-        v_hi = F.max(F.when(covers_hi, F.col("v")))
-        aggs.append((v_lo + F.first(frac, ignorenulls=True) * (v_hi - v_lo)).alias(name))
-    needed = None
-    for p in probs.values():
-        h = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
-        lo, hi = F.floor(h).cast("bigint"), F.ceil(h).cast("bigint")
-        cond = ((F.col("below") <= lo) & (lo < F.col("at_most"))) | (
-            (F.col("below") <= hi) & (hi < F.col("at_most"))
-        )
-        needed = cond if needed is None else needed | cond
-    kept = t.where(needed)
-    if keys:
-        return kept.groupBy(*keys).agg(*aggs)
-    return kept.agg(*aggs)
+    """Exact quantiles of several columns per key group, as ``<metric>_<name of probability>``."""
+    ranked = running_counts(value_counts(df, values, keys), (*keys, "metric"))
+    return ranked.groupBy(*keys).agg(
+        *[quantile(p, m).alias(f"{m}_{name}") for m in values for name, p in probs.items()]
+    )

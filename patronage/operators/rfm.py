@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import line_amount, whole_days_between
-from patronage.operators.ranking import attach_ranks, column_ranks, histogram_sizes, score_up
+from patronage.operators.ranking import exact_quantiles, score_from_starts, score_starts, with_score_starts
 from patronage.schema import MONEY_SUM_TYPE
 
 
@@ -118,67 +118,59 @@ def midrank_score(df: DataFrame, column: str, key: str = "CustomerID") -> DataFr
     ``score_up`` = floor(5 (below + at_most) / (2 n)) + 1 and ``score_down`` =
     6 - score_up. Nulls get null scores and are not counted in n.
     """
-    ranks = column_ranks(df, column)
-    scored = attach_ranks(df.select(key, column), column, ranks, "_r_")
-    up = score_up(F.col("_r_below"), F.col("_r_at_most"), F.col("_r_n"))
+    starts = score_starts(df, {"v": F.col(column)})
+    up = score_from_starts(F.col(column), "v")
+    scored = with_score_starts(df.select(key, column), starts)
     return scored.select(key, column, up.alias("score_up"), (F.lit(6) - up).alias("score_down"))
 
 
-def _scored(
-    df: DataFrame, column: str, out: str, reverse: bool, keys: tuple[str, ...] = (), rows: int | None = None
-) -> DataFrame:
-    prefix = f"_{out}_"
-    ranks = column_ranks(df, column, *keys, rows=rows)
-    joined = attach_ranks(df, column, ranks, prefix)
-    up = score_up(F.col(prefix + "below"), F.col(prefix + "at_most"), F.col(prefix + "n"))
-    score = (F.lit(6) - up) if reverse else up
-    return joined.withColumn(out, score.cast("int")).drop(
-        prefix + "below", prefix + "at_most", prefix + "n"
+def with_rfm_scores(customers: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add the three scores; all other columns pass through.
+
+    Values are ranked at four exact decimals, so equal spends tie.
+    """
+    values = {m: F.col(m).cast(MONEY_SUM_TYPE) for m in ("recency_days", "frequency", "monetary")}
+    score = {m: score_from_starts(v, m) for m, v in values.items()}
+    return with_score_starts(customers, score_starts(customers, values, keys), keys).select(
+        *customers.columns,
+        (F.lit(6) - score["recency_days"]).alias("recency_score"),
+        score["frequency"].alias("frequency_score"),
+        score["monetary"].alias("monetary_score"),
     )
 
 
-def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = (), materialize: bool = True) -> DataFrame:
+def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Recency, frequency and monetary scores 1-5, recency reversed.
 
-    Monetary is ranked at four exact decimals, so equal spends tie. With
-    ``keys`` (such as a snapshot id) customers are ranked within each key group.
-    With ``materialize`` the customer table is checkpointed first (the session
-    needs a checkpoint folder).
+    With ``keys`` (such as a snapshot id) customers are ranked within each key
+    group. The customer table is checkpointed first, as ranking reads it twice.
     """
-    base = rfm.withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE))
-    if materialize:
-        # Ranking reads the whole population several times; pin it once in
-        # reliable checkpoint storage instead of recomputing its plan.
-        base = base.checkpoint(eager=True)
-    metrics = ["recency_days", "frequency", "monetary"]
-    sizes = histogram_sizes(base, {m: F.col(m) for m in metrics}, keys)
-    base = _scored(base, "recency_days", "recency_score", True, keys, sizes["recency_days"])
-    base = _scored(base, "frequency", "frequency_score", False, keys, sizes["frequency"])
-    base = _scored(base, "monetary", "monetary_score", False, keys, sizes["monetary"])
-    return base.select(
-        *keys,
-        "CustomerID",
-        "recency_days",
-        "frequency",
-        F.col("monetary").cast("double").alias("monetary"),
-        "recency_score",
-        "frequency_score",
-        "monetary_score",
-        *[c for c in rfm.columns if c not in {*keys, "CustomerID", "recency_days", "frequency", "monetary"}],
+    base = rfm.withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE)).checkpoint(eager=True)
+    first = [*keys, "CustomerID", "recency_days", "frequency", "monetary"]
+    scores = ["recency_score", "frequency_score", "monetary_score"]
+    return (
+        with_rfm_scores(base, keys)
+        .withColumn("monetary", F.col("monetary").cast("double"))
+        .select(*first, *scores, *[c for c in rfm.columns if c not in first])
     )
 
 
 def rfm_summary(rfm: DataFrame) -> DataFrame:
-    """Customers, mean metrics, recency range and exact medians, in one aggregate."""
-    return rfm.agg(
+    """Customers, mean metrics, recency range and exact medians."""
+    means = rfm.agg(
         F.count_distinct("CustomerID").cast("bigint").alias("customers"),
         F.avg("recency_days").alias("mean_recency_days"),
         F.avg("frequency").alias("mean_frequency"),
         F.avg(F.col("monetary").cast("double")).alias("mean_monetary"),
         F.min("recency_days").cast("bigint").alias("min_recency_days"),
         F.max("recency_days").cast("bigint").alias("max_recency_days"),
-        F.median(F.col("frequency").cast("double")).alias("median_frequency"),
-        F.median(F.col("monetary").cast("double")).alias("median_monetary"),
+    )
+    values = {m: F.col(m).cast("double") for m in ("frequency", "monetary")}
+    medians = exact_quantiles(rfm, values, {"median": 0.5})
+    return means.withColumn("_m", medians.select(F.struct("*")).scalar()).select(
+        *means.columns,
+        F.col("_m.frequency_median").alias("median_frequency"),
+        F.col("_m.monetary_median").alias("median_monetary"),
     )
 
 

@@ -6,27 +6,18 @@ its p-value are then a few column expressions on one result row per test.
 
 from __future__ import annotations
 
-import sys
-
 import math
 from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patronage.functions.special import beta_two_sided_p, chi2_upper_tail, normal_two_sided_p
-from patronage.operators.ranking import attach_ranks, column_ranks, exact_quantiles, histogram, midrank, ranks_from_histogram
+from patronage.operators.ranking import exact_quantiles, midrank, running_counts, stacked_values, value_counts
 from patronage.operators.segments import segment_dimension
 
-# Functions of this module run inside Python workers; ship them by value so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 METRIC_PAIRS = [
     ("recency_days", "frequency"),
     ("recency_days", "monetary"),
@@ -75,25 +66,20 @@ def rfm_pearson(segmented: DataFrame) -> DataFrame:
     return _pair_rows(wide, "r").select("pair", "n", "r", "p_value")
 
 
-def with_midranks(df: DataFrame, columns: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``<col>_rank``: the mid-rank of each value among the non-null values."""
-    out = df
-    for c in columns:
-        prefix = f"_{c}_r_"
-        ranks = column_ranks(df, F.col(c).cast("double") if c == "monetary" else c, *keys)
-        out = attach_ranks(out, c, ranks, prefix)
-        out = out.withColumn(f"{c}_rank", midrank(F.col(prefix + "below"), F.col(prefix + "at_most"))).drop(
-            prefix + "below", prefix + "at_most", prefix + "n"
-        )
-    return out
-
-
 def rfm_spearman(segmented: DataFrame) -> DataFrame:
-    """Spearman's rho (Pearson on mid-ranks) and two-sided p for the metric pairs."""
-    base = segmented.select("CustomerID", *[F.col(m).cast("double").alias(m) for m in METRICS])
-    ranked = with_midranks(base, METRICS)
-    wide = _pair_aggregate(ranked, {m: f"{m}_rank" for m in METRICS})
-    return _pair_rows(wide, "rho").select("pair", "n", "rho", "p_value")
+    """Spearman's rho (Pearson on mid-ranks) and two-sided p for the metric pairs.
+
+    Takes one row per customer.
+    """
+    values = {m: F.col(m).cast("double") for m in METRICS}
+    ranks = running_counts(value_counts(segmented, values)).select("metric", "value", midrank().alias("rank"))
+    ranked = (
+        segmented.select("CustomerID", stacked_values(values))
+        .join(ranks, ["metric", "value"])
+        .groupBy("CustomerID")
+        .agg(*[F.max(F.when(F.col("metric") == m, F.col("rank"))).alias(m) for m in METRICS])
+    )
+    return _pair_rows(_pair_aggregate(ranked, {m: m for m in METRICS}), "rho").select("pair", "n", "rho", "p_value")
 
 
 def dagostino_k2(n: Column, g1: Column, b2: Column) -> Column:
@@ -120,39 +106,27 @@ def dagostino_k2(n: Column, g1: Column, b2: Column) -> Column:
 
 
 def rfm_normality(segmented: DataFrame, min_n: int = 8) -> DataFrame:
-    """D'Agostino-Pearson K^2 and p = exp(-K^2/2) per metric; null when constant.
+    """D'Agostino-Pearson K^2 and p = exp(-K^2/2) per metric.
 
-    Fails at run time when a metric has fewer than ``min_n`` values.
+    Null, with n given, when a metric is constant or has fewer than ``min_n`` values.
     """
-    aggs = []
-    for m in METRICS:
-        v = F.col(m).cast("double")
-        aggs += [
-            F.count(v).alias(f"n_{m}"),
-            F.skewness(v).alias(f"g1_{m}"),
-            (F.kurtosis(v) + F.lit(3.0)).alias(f"b2_{m}"),
-        ]
-    wide = segmented.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(m).alias("metric"),
-                F.col(f"n_{m}").cast("bigint").alias("n"),
-                F.col(f"g1_{m}").alias("g1"),
-                F.col(f"b2_{m}").alias("b2"),
+                F.count(m).alias("n"),
+                F.skewness(F.col(m).cast("double")).alias("g1"),
+                (F.kurtosis(F.col(m).cast("double")) + F.lit(3.0)).alias("b2"),
             )
             for m in METRICS
         ]
     )
-    stacked = wide.select(F.inline(rows))
-    k2 = F.when(
-        F.col("n") < min_n,
-        F.raise_error(F.concat(F.lit("normality test needs at least %d values, got " % min_n), F.col("n").cast("string"))).cast("double"),
-    ).otherwise(F.when(F.col("g1").isNotNull() & F.col("b2").isNotNull(), dagostino_k2(F.col("n"), F.col("g1"), F.col("b2"))))
-    p = F.exp(-F.col("statistic") / 2.0)
+    defined = (F.col("n") >= min_n) & F.col("g1").isNotNull() & F.col("b2").isNotNull()
     return (
-        stacked.withColumn("statistic", k2)
-        .withColumn("p_value", p)
+        segmented.agg(rows.alias("rows"))
+        .select(F.inline("rows"))
+        .withColumn("statistic", F.when(defined, dagostino_k2(F.col("n"), F.col("g1"), F.col("b2"))))
+        .withColumn("p_value", F.exp(-F.col("statistic") / 2.0))
         .select("metric", "n", "statistic", "p_value", (F.col("p_value") >= 0.05).alias("is_normal_at_0_05"))
     )
 
@@ -168,13 +142,12 @@ def segment_profiles(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
         F.avg(F.col("monetary").cast("double")).alias("monetary_mean"),
         F.stddev_samp(F.col("monetary").cast("double")).alias("monetary_std"),
     )
-    f_med = exact_quantiles(known, F.col("frequency").cast("double"), {"frequency_median": 0.5}, ["segment"])
-    m_med = exact_quantiles(known, F.col("monetary").cast("double"), {"monetary_median": 0.5}, ["segment"])
+    values = {m: F.col(m).cast("double") for m in ("frequency", "monetary")}
+    medians = exact_quantiles(known, values, {"median": 0.5}, ["segment"])
     return (
         segment_dimension(scheme)
         .join(moments, "segment", "left")
-        .join(F.broadcast(f_med), "segment", "left")
-        .join(F.broadcast(m_med), "segment", "left")
+        .join(medians, "segment", "left")
         .select(
             "segment",
             "segment_order",
@@ -190,23 +163,26 @@ def segment_profiles(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
     )
 
 
-def _rank_sums(df: DataFrame, metric: str, group: str) -> tuple[DataFrame, Column]:
-    """Per group: size and mid-rank sum over all rows; plus the tie term T."""
-    hist = histogram(df, F.col(metric).cast("double"), group)
-    value_hist = hist.groupBy("value").agg(F.sum("cnt").alias("cnt"))
-    ranks = ranks_from_histogram(value_hist)
-    lk = ranks.lookup("_r_")
-    sums = (
-        hist.join(lk, hist["value"] == lk["_r_value"])
-        .groupBy(group)
+def _rank_sums(df: DataFrame, metrics: tuple[str, ...], group: str) -> DataFrame:
+    """Per (metric, group): size ``n_i``, mid-rank sum ``r_i`` and its part of the tie term.
+
+    A value's row carries its counts per group, so ranks need no join back.
+    """
+    per_group = value_counts(df, {m: F.col(m).cast("double") for m in metrics}, (group,))
+    per_value = per_group.groupBy("metric", "value").agg(
+        F.sum("cnt").alias("cnt"), F.collect_list(F.struct(group, "cnt")).alias("groups")
+    )
+    t = F.col("cnt").cast("double")
+    return (
+        running_counts(per_value)
+        .select("metric", midrank().alias("rank"), (t * t * t - t).alias("ties"), F.posexplode("groups").alias("i", "g"))
+        .groupBy("metric", F.col(f"g.{group}").alias(group))
         .agg(
-            F.sum("cnt").cast("double").alias("n_i"),
-            F.sum(F.col("cnt").cast("double") * midrank(F.col("_r_below"), F.col("_r_at_most"))).alias("r_i"),
+            F.sum("g.cnt").cast("double").alias("n_i"),
+            F.sum(F.col("g.cnt") * F.col("rank")).alias("r_i"),
+            F.sum(F.when(F.col("i") == 0, F.col("ties")).otherwise(0.0)).alias("ties"),
         )
     )
-    t = F.col("cnt").cast("double")
-    tie_term = ranks.table.select(F.coalesce(F.sum(t * t * t - t), F.lit(0.0))).scalar()
-    return sums, tie_term
 
 
 def kruskal_wallis(segmented: DataFrame, scheme: DataFrame, metrics: tuple[str, ...] = ("frequency", "monetary")) -> DataFrame:
@@ -216,38 +192,38 @@ def kruskal_wallis(segmented: DataFrame, scheme: DataFrame, metrics: tuple[str,
     non-empty segment has one customer.
     """
     known = segmented.join(segment_dimension(scheme).select("segment"), "segment", "left_semi")
-    parts = []
-    for m in metrics:
-        sums, tie_term = _rank_sums(known.where(F.col(m).isNotNull()), m, "segment")
-        one = sums.agg(
-            F.count(F.lit(1)).alias("k"),
-            F.sum("n_i").alias("big_n"),
-            F.min("n_i").alias("min_n"),
-            F.sum(F.col("r_i") * F.col("r_i") / F.col("n_i")).alias("sum_r2n"),
-        )
-        big_n = F.col("big_n")
-        h_raw = F.lit(12.0) / (big_n * (big_n + 1)) * F.col("sum_r2n") - 3.0 * (big_n + 1)
-        correction = F.lit(1.0) - tie_term / (big_n * big_n * big_n - big_n)
-        check = F.when(
-            F.coalesce(F.col("k"), F.lit(0)) < 2,
-            F.raise_error(F.lit(f"Kruskal-Wallis on {m} needs at least two non-empty segments")),
-        ).when(
-            F.col("min_n") <= 1,
-            F.raise_error(F.lit(f"Kruskal-Wallis on {m}: a non-empty segment has one customer")),
+
+    def per_metric(m: str) -> Column:
+        def only(c: Column) -> Column:
+            return F.when(F.col("metric") == m, c)
+
+        return F.struct(
+            F.lit(m).alias("metric"),
+            F.count(only(F.lit(1))).alias("k"),
+            F.sum(only(F.col("n_i"))).alias("big_n"),
+            F.min(only(F.col("n_i"))).alias("min_n"),
+            F.sum(only(F.col("r_i") * F.col("r_i") / F.col("n_i"))).alias("sum_r2n"),
+            F.sum(only(F.col("ties"))).alias("ties"),
         )
-        stat = F.when(correction > 0, h_raw / correction)
-        parts.append(
-            one.select(
-                F.lit(m).alias("metric"),
-                F.col("k").cast("int").alias("groups"),
-                (F.col("k") - 1).cast("int").alias("df"),
-                F.coalesce(check.cast("double"), stat).alias("statistic"),
-            ).withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("df")))
+
+    one = _rank_sums(known, metrics, "segment").agg(F.array(*[per_metric(m) for m in metrics]).alias("rows"))
+    big_n = F.col("big_n")
+    h_raw = F.lit(12.0) / (big_n * (big_n + 1)) * F.col("sum_r2n") - 3.0 * (big_n + 1)
+    correction = F.lit(1.0) - F.try_divide(F.col("ties"), big_n * big_n * big_n - big_n)
+    name = F.concat(F.lit("Kruskal-Wallis on "), F.col("metric"))
+    check = F.when(
+        F.col("k") < 2, F.raise_error(F.concat(name, F.lit(" needs at least two non-empty segments")))
+    ).when(F.col("min_n") <= 1, F.raise_error(F.concat(name, F.lit(": a non-empty segment has one customer"))))
+    return (
+        one.select(F.inline("rows"))
+        .select(
+            "metric",
+            F.col("k").cast("int").alias("groups"),
+            (F.col("k") - 1).cast("int").alias("df"),
+            F.coalesce(check.cast("double"), F.when(correction > 0, h_raw / correction)).alias("statistic"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("df")))
+    )
 
 
 @lru_cache(maxsize=8)
@@ -289,17 +265,6 @@ def _exact_mwu_tail(n1: int, n2: int, u: float) -> float:
     return float(Fraction(count, math.comb(n1 + n2, n1)))
 
 
-@F.pandas_udf(T.DoubleType())
-def _exact_mwu_p(ok: pd.Series, n1: pd.Series, n2: pd.Series, u: pd.Series) -> pd.Series:
-    out = []
-    for flag, a, b, x in zip(ok, n1, n2, u):
-        if flag is True or flag == 1:
-            out.append(min(1.0, 2.0 * _exact_mwu_tail(int(a), int(b), float(x))))
-        else:
-            out.append(None)
-    return pd.Series(out, dtype="float64")
-
-
 def mann_whitney(
     segmented: DataFrame,
     first: str = "Champions",
@@ -311,47 +276,38 @@ def mann_whitney(
     Exact when the smaller group has at most 8 members and nothing ties
     (method 'exact'); otherwise the tie-corrected normal form with continuity
     correction (method 'normal'). No rows when either group is empty.
+
+    Spark sums the ranks; the one row per metric that is left comes to the
+    session, where the exact probability is counted in whole numbers.
     """
-    pair = segmented.where(F.col("segment").isin(first, second))
-    parts = []
-    for m in metrics:
-        data = pair.where(F.col(m).isNotNull()).withColumn(
-            "grp", F.when(F.col("segment") == first, F.lit(1)).otherwise(F.lit(2))
-        )
-        sums, tie_term = _rank_sums(data, m, "grp")
-        one = sums.agg(
-            F.sum(F.when(F.col("grp") == 1, F.col("n_i"))).alias("n1"),
-            F.sum(F.when(F.col("grp") == 2, F.col("n_i"))).alias("n2"),
-            F.sum(F.when(F.col("grp") == 1, F.col("r_i"))).alias("r1"),
-        ).where((F.col("n1") > 0) & (F.col("n2") > 0))
-        n1, n2 = F.col("n1"), F.col("n2")
-        big_n = n1 + n2
-        u1 = F.col("r1") - n1 * (n1 + 1) / 2.0
-        u_big = F.greatest(u1, n1 * n2 - u1)
-        sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - tie_term / (big_n * (big_n - 1))))
-        z = F.try_divide(u_big - n1 * n2 / 2.0 - 0.5, sigma)
-        exact_ok = (F.least(n1, n2) <= 8) & (tie_term == 0)
-        # The rank-sum row is tiny; checking it first keeps the Python worker
-        # out of the plan whenever the exact distribution is not needed.
-        needs_exact = one.select(F.coalesce(exact_ok, F.lit(False)).alias("e")).where("e").limit(1).count() > 0
-        p_value = (
-            F.when(exact_ok, _exact_mwu_p(F.coalesce(exact_ok, F.lit(False)), n1, n2, u_big)).otherwise(
-                normal_two_sided_p(z)
-            )
-            if needs_exact
-            else normal_two_sided_p(z)
-        )
-        parts.append(
-            one.select(
-                F.lit(m).alias("metric"),
-                n1.cast("bigint").alias("n_champions"),
-                n2.cast("bigint").alias("n_lost"),
-                u1.alias("statistic"),
-                p_value.alias("p_value"),
-                F.when(exact_ok, F.lit("exact")).otherwise(F.lit("normal")).alias("method"),
-            )
+    sums = _rank_sums(segmented.where(F.col("segment").isin(first, second)), metrics, "segment")
+    is_first = F.col("segment") == first
+    rows = []
+    for r in (
+        sums.groupBy("metric")
+        .agg(
+            F.sum(F.when(is_first, F.col("n_i"))).alias("n1"),
+            F.sum(F.when(~is_first, F.col("n_i"))).alias("n2"),
+            F.sum(F.when(is_first, F.col("r_i"))).alias("r1"),
+            F.sum("ties").alias("ties"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .where("n1 > 0 and n2 > 0")
+        .collect()
+    ):
+        u = r.r1 - r.n1 * (r.n1 + 1) / 2
+        u_big = max(u, r.n1 * r.n2 - u)
+        exact = None
+        if min(r.n1, r.n2) <= 8 and r.ties == 0:
+            exact = min(1.0, 2 * _exact_mwu_tail(int(r.n1), int(r.n2), u_big))
+        n = r.n1 + r.n2
+        sigma = math.sqrt(r.n1 * r.n2 / 12 * ((n + 1) - r.ties / (n * (n - 1))))
+        z = (u_big - r.n1 * r.n2 / 2 - 0.5) / sigma if sigma else None
+        rows.append((r.metric, int(r.n1), int(r.n2), u, exact, z))
+    table = segmented.sparkSession.createDataFrame(
+        sorted(rows), "metric string, n_champions bigint, n_lost bigint, statistic double, exact double, z double"
+    )
+    return table.select(
+        "metric", "n_champions", "n_lost", "statistic",
+        F.coalesce("exact", normal_two_sided_p(F.col("z"))).alias("p_value"),
+        F.when(F.col("exact").isNotNull(), "exact").otherwise("normal").alias("method"),
+    )

@@ -8,6 +8,8 @@ checkpoint folder and never inside or above the data folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import cleaning, eda, insights, quality, rfm, segments, stats
@@ -183,7 +185,8 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_summary(_rfm(spark, folder))
+    checkpoint_root(spark)
+    return rfm.rfm_summary(_rfm(spark, folder).checkpoint(eager=True))
 
 
 def approx_rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,32 +313,29 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 # Bundles ---------------------------------------------------------------------------
 
-def _segmented_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
-    return _segmented(spark, folder)
-
-
 def eda_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.plans.bundles import eda_results, materialize, result_rows
+    from patronage.plans.bundles import eda_results, result_rows
 
-    return result_rows(eda_results(materialize(_working(spark, folder))))
+    checkpoint_root(spark)
+    return result_rows(eda_results(_working(spark, folder).checkpoint(eager=True)))
 
 
 def statistics_bundle(spark: SparkSession, folder: str) -> DataFrame:
     from patronage.plans.bundles import result_rows, statistics_results
 
-    return result_rows(statistics_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
+    return result_rows(statistics_results(_segmented(spark, folder), _scheme(spark, folder)))
 
 
 def insights_bundle(spark: SparkSession, folder: str) -> DataFrame:
     from patronage.plans.bundles import insight_results, result_rows
 
-    return result_rows(insight_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
+    return result_rows(insight_results(_segmented(spark, folder), _scheme(spark, folder)))
 
 
 def chart_bundle(spark: SparkSession, folder: str) -> DataFrame:
     from patronage.plans.bundles import chart_results, result_rows
 
-    return result_rows(chart_results(_segmented_checkpointed(spark, folder), _scheme(spark, folder)))
+    return result_rows(chart_results(_segmented(spark, folder), _scheme(spark, folder)))
 
 
 # CSV extracts -----------------------------------------------------------------------
@@ -356,12 +356,19 @@ def extract_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # Whole runs ---------------------------------------------------------------------------
 
-def rfm_segmentation_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job over ``invoice_lines``, writing every result below the checkpoint folder."""
+def rfm_segmentation_run(
+    spark: SparkSession, folder: str, output: str | None = None, reference_date: dt.datetime | str | None = None
+) -> DataFrame:
+    """The whole job over ``invoice_lines``, writing every result to ``output``.
+
+    A run that stopped goes on when started again with the same output folder;
+    without one, a new folder below the checkpoint folder is used.
+    """
     from patronage.plans.pipeline import run_segmentation
 
     lines = _lines(spark, folder)
-    return run_segmentation(spark, lines, _scheme(spark, folder), scratch_path(spark, "segmentation_run"), [folder])
+    output = output or scratch_path(spark, "segmentation_run")
+    return run_segmentation(spark, lines, _scheme(spark, folder), output, [folder], reference_date)
 
 
 def csv_to_segments(spark: SparkSession, folder: str) -> DataFrame:

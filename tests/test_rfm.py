@@ -86,10 +86,9 @@ def test_midrank_nulls_are_left_out(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
-def test_distributed_ranks_equal_a_plain_window(spark, monkeypatch, parts):
-    monkeypatch.setattr(ranking, "SMALL_HISTOGRAM_ROWS", 10)
-    df = spark.range(400).select((F.col("id") % 97 * 3.5 + F.col("id") % 5).alias("v")).repartition(parts)
-    ranks = ranking.column_ranks(df, "v").table
+def test_distributed_ranks_equal_a_plain_window(spark, parts):
+    df = spark.range(400).select((F.col("id") % 97 * 3.5 + F.col("id") % 5 - 60).alias("v")).repartition(parts)
+    ranks = ranking.running_counts(ranking.value_counts(df, {"v": F.col("v")}))
     w = Window.orderBy("v")
     plain = df.groupBy("v").count().select(
         "v", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("at_most"),
