@@ -159,3 +159,115 @@ SELECT metric, score, count(*) AS customers FROM (
     UNION ALL SELECT 'monetary', monetary_score FROM s
 ) WHERE score IS NOT NULL GROUP BY metric, score ORDER BY metric, score
 """
+
+# Customers and spend quartiles per segment and country of the latest line that states one.
+CUSTOMER_VALUE_BANDS = f"""
+WITH seg AS ({CUSTOMER_SEGMENTS}),
+place AS (
+    SELECT CustomerID, Country
+    FROM ({WORKING_LINES})
+    WHERE Country IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY InvoiceDate DESC, Country) = 1
+)
+SELECT segment, Country, count(*) AS customers,
+       quantile_cont(monetary, 0.25) AS monetary_q1,
+       quantile_cont(monetary, 0.5) AS monetary_median,
+       quantile_cont(monetary, 0.75) AS monetary_q3
+FROM seg LEFT JOIN place USING (CustomerID)
+GROUP BY segment, Country
+"""
+
+# Median of the whole days between a customer's neighbouring invoices.
+REPEAT_PURCHASE_INTERVAL = f"""
+WITH i AS (
+    SELECT CustomerID, InvoiceNo, min(InvoiceDate) AS t FROM ({WORKING_LINES}) GROUP BY CustomerID, InvoiceNo
+),
+g AS (SELECT CustomerID, t, lag(t) OVER (PARTITION BY CustomerID ORDER BY t) AS before FROM i)
+SELECT CustomerID, count(*) AS invoices,
+       CAST(median((epoch_us(t) - epoch_us(before)) // 86400000000) AS DOUBLE) AS median_days
+FROM g GROUP BY CustomerID
+"""
+
+# Cancelled share of all invoices per customer of the raw lines.
+CANCELLATION_RATE = f"""
+WITH seg AS ({CUSTOMER_SEGMENTS})
+SELECT l.CustomerID, any_value(seg.segment) AS segment, count(DISTINCT InvoiceNo) AS invoices,
+       count(DISTINCT InvoiceNo) FILTER (starts_with(InvoiceNo, 'C')) AS cancelled_invoices,
+       count(DISTINCT InvoiceNo) FILTER (starts_with(InvoiceNo, 'C')) / count(DISTINCT InvoiceNo) AS cancellation_rate
+FROM invoice_lines l LEFT JOIN seg USING (CustomerID)
+GROUP BY l.CustomerID
+"""
+
+# Customers active in the months after their first purchase.
+COHORT_RETENTION = f"""
+WITH w AS (
+    SELECT *, date_trunc('month', InvoiceDate) AS m,
+           date_trunc('month', min(InvoiceDate) OVER (PARTITION BY CustomerID)) AS c
+    FROM ({WORKING_LINES})
+),
+size AS (SELECT c, count(DISTINCT CustomerID) AS customers FROM w GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort_month, date_diff('month', c, m) AS months_since,
+       any_value(customers) AS cohort_customers, count(DISTINCT CustomerID) AS active_customers,
+       count(DISTINCT CustomerID) / any_value(customers) AS retention_rate,
+       CAST(sum(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,4))) AS DOUBLE) AS revenue
+FROM w JOIN size USING (c)
+GROUP BY c, m
+"""
+
+# The first customer, by spend descending, at whom each share of all revenue is reached.
+REVENUE_CONCENTRATION = f"""
+WITH c AS (SELECT CAST(monetary AS DECIMAL(38,4)) AS m FROM ({CUSTOMER_RFM})),
+r AS (
+    SELECT m, row_number() OVER (ORDER BY m DESC) AS i, count(*) OVER () AS n, sum(m) OVER () AS total,
+           sum(m) OVER (ORDER BY m DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS reached
+    FROM c
+)
+SELECT p * 10 AS revenue_percent, min(i) AS customers, 100 * min(i) / any_value(n) AS customer_percent,
+       CAST(max(m) AS DOUBLE) AS lowest_monetary
+FROM r JOIN range(1, 10) AS shares(p) ON 10 * reached >= p * total
+GROUP BY p
+"""
+
+# Segments after taking cancelled amounts off each customer's spend.
+NET_SPEND_SEGMENTS = f"""
+WITH cancelled AS (
+    SELECT CustomerID, -sum(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,4))) AS amount
+    FROM (SELECT DISTINCT * FROM invoice_lines WHERE starts_with(InvoiceNo, 'C'))
+    GROUP BY CustomerID
+),
+net AS (
+    SELECT seg.*, coalesce(amount, 0) AS amount, CAST(monetary AS DECIMAL(38,4)) - coalesce(amount, 0) AS m
+    FROM ({CUSTOMER_SEGMENTS}) seg LEFT JOIN cancelled USING (CustomerID)
+),
+r AS (
+    SELECT *, count(*) OVER (ORDER BY m RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+           count(*) OVER (PARTITION BY m) AS ties, count(*) OVER () AS n
+    FROM net
+),
+t AS (SELECT *, recency_score + frequency_score + (5 * (2 * upto - ties)) // (2 * n) + 1 AS total FROM r)
+SELECT CustomerID, monetary, CAST(amount AS DOUBLE) AS cancelled_amount, CAST(m AS DOUBLE) AS net_monetary,
+       t.segment, g.segment AS net_segment
+FROM t
+JOIN segment_scheme g
+  ON g.min_score_total = (SELECT max(min_score_total) FROM segment_scheme WHERE min_score_total <= t.total)
+"""
+
+# The five items that share the most invoices with each item.
+CROSS_SELL_ITEMS = f"""
+WITH w AS ({WORKING_LINES}),
+held AS (SELECT DISTINCT InvoiceNo, StockCode FROM w WHERE StockCode IS NOT NULL),
+item AS (SELECT StockCode, count(*) AS invoices FROM held GROUP BY StockCode),
+pair AS (
+    SELECT a.StockCode, b.StockCode AS companion_code, count(*) AS invoices_together
+    FROM held a JOIN held b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode
+    GROUP BY a.StockCode, b.StockCode
+),
+top AS (
+    SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY invoices_together DESC, companion_code) AS companion_rank
+    FROM pair QUALIFY companion_rank <= 5
+)
+SELECT top.StockCode, companion_rank, companion_code, invoices_together,
+       invoices_together / i.invoices AS confidence,
+       invoices_together / i.invoices / (c.invoices / (SELECT count(DISTINCT InvoiceNo) FROM w)) AS lift
+FROM top JOIN item i ON i.StockCode = top.StockCode JOIN item c ON c.StockCode = companion_code
+"""

@@ -90,7 +90,7 @@ def snapshot_segments(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -
     """Per (snapshot, customer): scores ranked within the snapshot, and segment."""
     base = snapshot_customers(w, as_of_dates)
     scored = rfm_scores(base, keys=("snapshot_id",))
-    return customer_segments(scored, scheme).checkpoint(eager=True)
+    return customer_segments(scored, scheme)
 
 
 def rfm_snapshot_series(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -> DataFrame:
@@ -118,27 +118,53 @@ def rfm_snapshot_series(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame)
     )
 
 
+def _in_order(snapshots: DataFrame, as_of_dates: DataFrame) -> DataFrame:
+    """Add each snapshot's place ``pos`` in the order of dates."""
+    order = [(s, i) for i, (s, _) in enumerate(reference_dates(as_of_dates))]
+    return snapshots.join(snapshots.sparkSession.createDataFrame(order, "snapshot_id bigint, pos int"), "snapshot_id")
+
+
 def segment_migration(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -> DataFrame:
     """Customers by (from segment, to segment) between consecutive snapshots.
 
-    A customer absent from the earlier snapshot comes from 'New'.
+    A customer absent from the earlier snapshot comes from 'New'. Once in, a
+    customer stays in every later snapshot, so its row before is the one wanted.
     """
-    snaps = reference_dates(as_of_dates)
-    spark = w.sparkSession
-    order = spark.createDataFrame([(s, i) for i, (s, _) in enumerate(snaps)], "snapshot_id bigint, pos int")
-    seg = snapshot_segments(w, as_of_dates, scheme).select("snapshot_id", "CustomerID", "segment").join(
-        order, "snapshot_id"
-    )
-    later = seg.where(F.col("pos") > 0).select(
-        F.col("snapshot_id").alias("to_snapshot_id"), "CustomerID",
-        F.col("segment").alias("to_segment"), (F.col("pos") - 1).alias("pos"),
-    )
-    earlier = seg.select("CustomerID", "pos", F.col("segment").alias("from_segment"))
-    prev_ids = order.select(F.col("pos"), F.col("snapshot_id").alias("from_snapshot_id"))
+    ids = [s for s, _ in reference_dates(as_of_dates)]
+    if not ids:
+        ids = [None]
+    before = Window.partitionBy("CustomerID").orderBy("pos")
+    seg = _in_order(snapshot_segments(w, as_of_dates, scheme), as_of_dates)
     return (
-        later.join(earlier, ["CustomerID", "pos"], "left")
-        .join(prev_ids, "pos")
-        .groupBy("from_snapshot_id", "to_snapshot_id",
-                 F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment")
+        seg.select("snapshot_id", "pos", "segment", F.lag("segment").over(before).alias("earlier"))
+        .where(F.col("pos") > 0)
+        .groupBy(
+            F.get(F.array(*[F.lit(i).cast("bigint") for i in ids]), F.col("pos") - 1).alias("from_snapshot_id"),
+            F.col("snapshot_id").alias("to_snapshot_id"),
+            F.coalesce("earlier", F.lit("New")).alias("from_segment"),
+            F.col("segment").alias("to_segment"),
+        )
         .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
     )
+
+
+def segment_history(segmented: DataFrame, as_of_dates: DataFrame) -> DataFrame:
+    """Each customer's unbroken runs of snapshots with one segment, as dated periods.
+
+    Takes the rows of ``snapshot_segments``. A period ends where the next one
+    starts; the last has no end.
+    """
+    dates = F.array(*[F.lit(d).cast("timestamp_ntz") for _, d in reference_dates(as_of_dates)])
+    by_date = Window.partitionBy("CustomerID").orderBy("pos")
+    changed = ~F.col("segment").eqNullSafe(F.lag("segment").over(by_date))
+    return (
+        _in_order(segmented.select("snapshot_id", "CustomerID", "segment"), as_of_dates)
+        .withColumn("changed", changed.cast("int"))
+        .withColumn("run", F.sum("changed").over(by_date))
+        .groupBy("CustomerID", "run", "segment")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.count(F.lit(1)).alias("snapshots"))
+        .select(
+            "CustomerID", "segment", F.get(dates, F.col("first")).alias("valid_from"),
+            F.get(dates, F.col("last") + 1).alias("valid_to"), "snapshots",
+        )
+    )

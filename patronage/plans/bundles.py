@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import charts, eda, insights, segments, stats
@@ -37,8 +37,10 @@ def unchanged(name: str, build: Build) -> DataFrame:
 
 def at_once(builds: dict[str, Build], keep: Keep) -> dict[str, DataFrame]:
     """Keep independent results side by side; the first failure is raised."""
+    # Jobs started in other threads keep the tags and settings of this one.
+    run = inheritable_thread_target(SparkSession.active())(keep)
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(keep), name, build) for name, build in builds.items()}
+        jobs = {name: pool.submit(run, name, build) for name, build in builds.items()}
         return {name: job.result() for name, job in jobs.items()}
 
 

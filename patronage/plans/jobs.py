@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import cleaning, eda, insights, quality, rfm, segments, stats
-from patronage.operators import charts, snapshots
+from patronage.operators import baskets, charts, customer_reports, snapshots
+from patronage.schema import LINE_COLUMNS, LINE_SCHEMA
 from patronage.session import apply_recommended_conf, checkpoint_root, scratch_path
 from patronage.sources import sinks
 from patronage.sources.tables import read_lines, read_table, segment_scheme
@@ -105,9 +106,10 @@ def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def working_table_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the working table and read it back; Parquet keeps empty text and line breaks."""
     out = scratch_path(spark, "working_table")
-    sinks.write_working_table(_working(spark, folder), out, protected_paths=[folder])
-    return sinks.read_working_table(spark, out)
+    sinks.write_working_table(_working(spark, folder), out, protected_paths=[folder], fmt="parquet")
+    return sinks.read_working_table(spark, out, fmt="parquet")
 
 
 # Quality gates -------------------------------------------------------------------
@@ -311,6 +313,45 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_history_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every snapshot's segmented customers to ``output`` and return the dated periods."""
+    dates = read_table(spark, folder, "as_of_dates")
+    segmented = snapshots.snapshot_segments(cleaning.require_fields(_working(spark, folder)), dates, _scheme(spark, folder))
+    output = output or scratch_path(spark, "segment_snapshots")
+    sinks.write_table(segmented, output, [folder], partition_by=["snapshot_id"])
+    return snapshots.segment_history(spark.read.schema(segmented.schema).parquet(output), dates)
+
+
+# Customer reports --------------------------------------------------------------------
+
+def customer_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.customer_value_bands(_working(spark, folder), _segmented(spark, folder))
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.repeat_purchase_interval(_working(spark, folder))
+
+
+def cancellation_rate_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.cancellation_rate_by_customer(_lines(spark, folder), _segmented(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.cohort_retention(_working(spark, folder))
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.revenue_concentration(rfm.customer_totals(_working(spark, folder)))
+
+
+def net_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.net_spend_segments(_lines(spark, folder), _segmented(spark, folder), _scheme(spark, folder))
+
+
+def cross_sell_items(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.cross_sell_items(_working(spark, folder))
+
+
 # Bundles ---------------------------------------------------------------------------
 
 def eda_bundle(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,11 +381,45 @@ def chart_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 # CSV extracts -----------------------------------------------------------------------
 
-def csv_extract_load(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.sources.extracts import load_extracts
+def csv_extract_load(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """The parsed lines; what was set aside is written to ``output``.
+
+    ``quarantine`` holds lines that do not parse, ``rejected_files`` files with
+    another header, ``empty_files`` those with only a header. In strict mode the
+    first of the former two fails the job.
+    """
+    from patronage.sources.extracts import load_extracts, require_clean
 
     apply_recommended_conf(spark)
-    return load_extracts(read_table(spark, folder, "landing_csv")).lines
+    load = load_extracts(read_table(spark, folder, "landing_csv"))
+    if strict:
+        require_clean(load)
+    output = output or scratch_path(spark, "csv_extracts")
+    for name in ("quarantine", "rejected_files", "empty_files"):
+        sinks.write_table(getattr(load, name), f"{output}/{name}", [folder])
+    return load.lines
+
+
+def extract_history_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Check and parse the extracts, append their new lines to ``output``/added_lines, and report per file.
+
+    The history is ``invoice_lines`` and what earlier runs with the same output added.
+    """
+    from patronage.plans.pipeline import path_exists
+    from patronage.sources import extracts
+
+    history = _lines(spark, folder).select(*LINE_COLUMNS)
+    landing = read_table(spark, folder, "landing_csv")
+    output = output or scratch_path(spark, "extract_history")
+    added = f"{output}/added_lines"
+    if path_exists(spark, added):
+        history = history.unionByName(spark.read.schema(LINE_SCHEMA).parquet(added))
+    check = extracts.manifest_check(landing, read_table(spark, folder, "file_manifest")).checkpoint(eager=True)
+    load = extracts.load_extracts(landing.join(check.where("status = 'ok'").select("file_name"), "file_name", "left_semi"))
+    new = extracts.new_history_lines(load.lines, history).checkpoint(eager=True)
+    sinks.write_table(load.quarantine, f"{output}/quarantine", [folder])
+    sinks.write_table(new.select(*LINE_COLUMNS), added, [folder], mode="append")
+    return extracts.history_load_report(check, load, new)
 
 
 def extract_manifest_check(spark: SparkSession, folder: str) -> DataFrame:

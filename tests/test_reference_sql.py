@@ -19,6 +19,13 @@ CASES = {
     "cleaning_funnel": (jobs.cleaning_funnel, ref.CLEANING_FUNNEL),
     "rfm_summary": (jobs.rfm_summary, ref.RFM_SUMMARY),
     "score_distribution": (jobs.score_distribution, ref.SCORE_DISTRIBUTION),
+    "customer_value_bands": (jobs.customer_value_bands, ref.CUSTOMER_VALUE_BANDS),
+    "repeat_purchase_interval": (jobs.repeat_purchase_interval, ref.REPEAT_PURCHASE_INTERVAL),
+    "cancellation_rate_by_customer": (jobs.cancellation_rate_by_customer, ref.CANCELLATION_RATE),
+    "cohort_retention": (jobs.cohort_retention, ref.COHORT_RETENTION),
+    "revenue_concentration": (jobs.revenue_concentration, ref.REVENUE_CONCENTRATION),
+    "net_spend_segments": (jobs.net_spend_segments, ref.NET_SPEND_SEGMENTS),
+    "cross_sell_items": (jobs.cross_sell_items, ref.CROSS_SELL_ITEMS),
 }
 
 
