@@ -81,7 +81,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one holds."""
+    """Every document without the lines and passages that an earlier one holds."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
 
 

@@ -146,6 +146,40 @@ def test_repeated_lines_go_once(spark):
     assert [rows[1][1][s.begin : s.end].strip() for s in out[2].removed] == [line.upper(), line]
 
 
+def test_repeated_passages_go_wherever_they_stand(spark):
+    passage, again = prose(6, 20), prose(7, 60)
+    rows = [
+        (1, f"one {passage} two"),
+        (2, f"é three  {passage.upper()} four\nfive"),
+        (3, f"six {passage}\nseven"),
+        (4, f"{again} eight {again}"),
+        (5, "ha " * 12 + "ha"),
+        (6, " ".join(passage.split()[:12])),
+        (7, "nine " + passage.replace(" ", "\n", 3) + " ten"),
+    ]
+    out = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wanted = {1: rows[0][1], 2: "é three  four\nfive", 3: "six \nseven", 4: f"{again} eight ", 5: rows[4][1], 6: rows[5][1], 7: "nine ten"}
+    assert {i: r.text for i, r in out.items()} == wanted
+    assert all(r.removed_characters == len(rows[i - 1][1]) - len(r.text) for i, r in out.items())
+
+
+def test_repeated_runs_match_brute_force(spark):
+    draw, run = np.random.default_rng(3), 13
+    parts = [prose(100 + i, int(draw.integers(5, 40))) for i in range(30)]
+    texts = [" ".join(parts[k] for k in draw.integers(0, 30, 6)) for _ in range(40)] + ["ha " * 60]
+    seen, wanted = {}, {}
+    for i, text in enumerate(texts):
+        w = text.split()
+        gone = set()
+        for k in range(len(w) - run + 1):
+            j, at = seen.setdefault(tuple(w[k : k + run]), (i, k))
+            if j < i or k >= at + run:
+                gone.update(range(k, k + run))
+        wanted[i] = [x for k, x in enumerate(w) if k not in gone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in line_dedup.drop_repeated_lines(docs).collect()} == wanted
+
+
 def test_languages(spark):
     # Made-up pages; the last two name no language themselves.
     rows = [(i, t, la, f"www.{la}.example.org") for i, (t, la) in enumerate(
