@@ -110,7 +110,7 @@ def _marked(units: DataFrame, run: int) -> DataFrame:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8, run_words: int = 13
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = 13
 ) -> DataFrame:
     """Keep the first occurrence of every line and every passage over the whole corpus.
 
@@ -118,7 +118,7 @@ def drop_repeated_lines(
     are passages, which are runs of `run_words` words or more anywhere in a text. The
     first occurrence is that in the document with the smallest identifier, and there
     the one nearest the start; a run that overlaps its own first occurrence stays.
-    Lines of fewer than `min_words` words stay unless in a passage. Returns `id_col`, text (without what is removed), removed
+    Lines without words stay. Returns `id_col`, text (without what is removed), removed
     (an array of begin and end characters in the original text, in order) and
     removed_characters.
 
@@ -157,8 +157,6 @@ def drop_repeated_lines(
                 starts, stops, firsts = ta.word_spans(data, offsets)
                 words = ta.hash_spans(data, starts, stops)
                 lines = _line_words(data, offsets, starts)
-                long = np.diff(lines) >= min_words
-                begin, end = lines[:-1][long], lines[1:][long]
                 _, names, first, last = _stretches(words, firsts, run_words)
                 shared = np.isin(names, part.column("names").flatten().to_numpy().astype(np.uint64))
                 names, first, last = names[shared], first[shared], last[shared]
@@ -167,12 +165,12 @@ def drop_repeated_lines(
                     runs = ta.windows(values, run_words)
                     # The first and the last run cover the whole stretch.
                     whole = ta.mix(ta.mix(runs[first] + (last - first).astype(np.uint64)) + runs[last])
-                    digests.append(np.concatenate([ta.hash_spans(values, begin, end), whole]))
+                    digests.append(np.concatenate([ta.hash_spans(values, lines[:-1], lines[1:]), whole]))
                 yield units(
                     part, firsts, *digests,
-                    np.concatenate([begin, first]),
-                    np.concatenate([end, last + run_words]),
-                    np.concatenate([np.full(len(begin), -1), names.astype(np.int64)]),
+                    np.concatenate([lines[:-1], first]),
+                    np.concatenate([lines[1:], last + run_words]),
+                    np.concatenate([np.full(len(lines) - 1, -1), names.astype(np.int64)]),
                 )
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,6 +146,12 @@ def test_repeated_lines_go_once(spark):
     assert [rows[1][1][s.begin : s.end].strip() for s in out[2].removed] == [line.upper(), line]
 
 
+def test_short_repeated_lines_go_once(spark):
+    rows = [(1, "All rights reserved.\n\none"), (2, "two\nall  rights reserved.\n\none\nthree"), (3, "one")]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 2: "two\nthree", 3: ""}
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     passage, again = prose(6, 20), prose(7, 60)
     rows = [
