@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from patronage.llm import text_arrays as ta
 from patronage.llm.components import connected, link_groups
 
-#: A signature joins the smallest n-grams of a document under some of so many random
-#: orders. With 80 signatures of 6, two documents that share three quarters of their
-#: n-grams agree in none with a probability of about one in ten million.
-ORDERS = 128
+#: A signature joins the smallest n-grams of a document under random orders of its own,
+#: so signatures agree independently. With 80 signatures of 5, two documents that share
+#: three quarters of their n-grams agree in none with a probability of (1 - 0.75**5)**80,
+#: about four in ten billion.
 SIGNATURES = 80
-ORDERS_A_SIGNATURE = 6
+ORDERS_A_SIGNATURE = 5
+ORDERS = SIGNATURES * ORDERS_A_SIGNATURE
 _DRAW = np.random.default_rng(7)
 _FACTORS = _DRAW.integers(0, 1 << 63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CHOSEN = np.stack([_DRAW.choice(ORDERS, ORDERS_A_SIGNATURE, replace=False) for _ in range(SIGNATURES)])
 _ENTRIES = 1 << 16
 _ROWS = 128
 
@@ -47,7 +47,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         i = j
     out = np.tile(np.arange(1, SIGNATURES + 1, dtype=np.uint64), (len(sets), 1))
     for k in range(ORDERS_A_SIGNATURE):
-        out = ta.mix(out * _FACTORS[0] + lowest[:, _CHOSEN[:, k]])
+        out = ta.mix(out * _FACTORS[0] + lowest[:, k::ORDERS_A_SIGNATURE])
     return out
 
 

@@ -78,6 +78,17 @@ def test_overlaps_across_blocks_match_brute_force():
     assert found == wanted
 
 
+def test_signatures_agree_independently():
+    draw = np.random.default_rng(4)
+    pairs = [draw.integers(0, 1 << 63, 80, dtype=np.uint64) for _ in range(1500)]
+    # 60 of 80 entries are shared, so the overlap is exactly 75 %.
+    one, two = (ngram_join.signatures([np.sort(np.delete(p, range(k, k + 10))) for p in pairs]) for k in (0, 10))
+    agreeing = (one == two).sum(axis=1)
+    share = agreeing.mean() / ngram_join.SIGNATURES
+    assert share == pytest.approx(0.75**ngram_join.ORDERS_A_SIGNATURE, rel=0.1)
+    assert agreeing.var() < 1.25 * ngram_join.SIGNATURES * share * (1 - share)
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     centre = draw.normal(size=(6, 16))
