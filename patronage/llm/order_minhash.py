@@ -21,7 +21,7 @@ DIGITS = 4  # hexadecimal digits of the fingerprint a place
 _ORDERS = np.random.default_rng(1).integers(0, 1 << 32, (PLACES, 1), np.uint32) | np.uint32(1)
 _ROWS = np.arange(PLACES)
 _SLICE = 4_096
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 19
 _BASES = [np.uint32(pow(0x9E3779B1, 1 << k, 1 << 32)) for k in range(RUN.bit_length())]
 _WIDE = np.uint64(32)
 
@@ -103,9 +103,9 @@ def fingerprints(texts: list[str | None]) -> list[str]:
 
 
 def _by_size(column: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in lists of about a million characters, or of one longer text."""
+    """The texts in lists of about half a million characters, or of one longer text."""
     part, size = [], 0
-    for text in column.to_pylist():
+    for text in map(pa.Scalar.as_py, column):
         if size + len(text or "") > _TOGETHER and part:
             yield part
             part, size = [], 0
