@@ -105,7 +105,7 @@ def fingerprints(texts: list[str | None]) -> list[str]:
 def _by_size(column: pa.Array) -> Iterator[list[str | None]]:
     """The texts in lists of about half a million characters, or of one longer text."""
     part, size = [], 0
-    for text in map(pa.Scalar.as_py, column):
+    for text in (t.as_py() for t in column):
         if size + len(text or "") > _TOGETHER and part:
             yield part
             part, size = [], 0
