@@ -69,7 +69,8 @@ def repeat_purchase_interval(w: DataFrame) -> DataFrame:
 def cancellation_rate_by_customer(lines: DataFrame, segmented: DataFrame) -> DataFrame:
     """Per customer of the raw lines: distinct invoices, the cancelled ones, their share, and the segment."""
     return (
-        lines.select("CustomerID", "InvoiceNo")
+        lines.where(F.col("CustomerID").isNotNull())
+        .select("CustomerID", "InvoiceNo")
         .distinct()
         .groupBy("CustomerID")
         .agg(F.count(F.lit(1)).alias("invoices"), F.count_if(is_cancellation()).alias("cancelled_invoices"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.contracts import require_segmented
 from patronage.operators.ranking import exact_quantiles
 from patronage.operators.segments import segment_dimension
 from patronage.schema import MONEY_SUM_TYPE
@@ -77,6 +78,7 @@ def segment_ranking(shares: DataFrame) -> DataFrame:
 
 def segment_characteristics(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
     """Per segment: customers, mean recency days and mean of each score; all five rows."""
+    segmented = require_segmented(segmented)
     per = segmented.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("recency_days").cast("double")).alias("recency_days_mean"),
@@ -101,6 +103,7 @@ def segment_characteristics(segmented: DataFrame, scheme: DataFrame) -> DataFram
 
 def segment_revenue_exact(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
     """Per segment: customers, exact decimal revenue and its share; mean and median spend."""
+    segmented = require_segmented(segmented)
     known = segmented.join(segment_dimension(scheme).select("segment"), "segment", "left_semi")
     money = F.col("monetary").cast(MONEY_SUM_TYPE)
     per = known.groupBy("segment").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import line_amount, whole_days_between
+from patronage.operators.contracts import require_customers, require_lines, require_table
 from patronage.operators.ranking import exact_quantiles, score_from_starts, score_starts, with_score_starts
 from patronage.schema import MONEY_SUM_TYPE
 
@@ -58,6 +59,7 @@ def _as_column(reference_date: Column | dt.datetime | str | None, w: DataFrame)
 def customer_rfm_exact(w: DataFrame, reference_date: Column | dt.datetime | str | None = None) -> DataFrame:
     """Customer RFM with ``monetary`` kept as an exact decimal, for scoring."""
     ref = _as_column(reference_date, w)
+    w = require_lines(w)
     # The reference date is placed in its own column first so that its scalar
     # subquery is evaluated once, not once per use.
     return (
@@ -101,7 +103,7 @@ def customer_rfm_as_of(w: DataFrame, as_of_dates: DataFrame) -> DataFrame:
             for r in snaps
         ]
     )
-    totals = customer_totals(w)
+    totals = customer_totals(require_lines(w))
     return totals.select("*", F.inline(dates)).select(
         "snapshot_id",
         "CustomerID",
@@ -118,6 +120,7 @@ def midrank_score(df: DataFrame, column: str, key: str = "CustomerID") -> DataFr
     ``score_up`` = floor(5 (below + at_most) / (2 n)) + 1 and ``score_down`` =
     6 - score_up. Nulls get null scores and are not counted in n.
     """
+    df = require_table(df, "the customer table", [key], [column])
     starts = score_starts(df, {"v": F.col(column)})
     up = score_from_starts(F.col(column), "v")
     scored = with_score_starts(df.select(key, column), starts)
@@ -145,7 +148,8 @@ def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     With ``keys`` (such as a snapshot id) customers are ranked within each key
     group. The customer table is checkpointed first, as ranking reads it twice.
     """
-    base = rfm.withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE)).checkpoint(eager=True)
+    # Without customers a group key, such as a snapshot, has no rows.
+    base = (rfm if keys else require_customers(rfm)).withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE)).checkpoint(eager=True)
     first = [*keys, "CustomerID", "recency_days", "frequency", "monetary"]
     scores = ["recency_score", "frequency_score", "monetary_score"]
     return (
@@ -157,6 +161,7 @@ def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 def rfm_summary(rfm: DataFrame) -> DataFrame:
     """Customers, mean metrics, recency range and exact medians."""
+    rfm = require_customers(rfm)
     means = rfm.agg(
         F.count_distinct("CustomerID").cast("bigint").alias("customers"),
         F.avg("recency_days").alias("mean_recency_days"),
@@ -179,6 +184,7 @@ def approx_rfm_summary(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     The estimate holds a fixed-size sketch per partition instead of every value.
     """
+    rfm = require_customers(rfm)
     return rfm.agg(
         F.count_distinct("CustomerID").cast("bigint").alias("customers"),
         F.avg("recency_days").alias("mean_recency_days"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import line_amount, month_key
+from patronage.operators.contracts import require_scored, require_table
 
 
 def scheme_rows(scheme: DataFrame) -> list[tuple[str, int, int]]:
@@ -28,12 +29,13 @@ def segment_of(total: Column, rows: list[tuple[str, int, int]]) -> tuple[Column,
     return label, order.cast("int")
 
 
-def customer_segments(scored: DataFrame, scheme: DataFrame) -> DataFrame:
+def customer_segments(scored: DataFrame, scheme: DataFrame, may_be_empty: bool = False) -> DataFrame:
     """Add ``segment`` and ``segment_order`` from the sum of the three scores.
 
     A null score counts 0. The labels are a CASE expression built from the
     scheme, so labelling is a narrow projection with no join.
     """
+    scored = require_scored(scored, may_be_empty)
     total = sum(
         (F.coalesce(F.col(c), F.lit(0)) for c in ("recency_score", "frequency_score", "monetary_score")),
         F.lit(0),
@@ -49,6 +51,7 @@ def segment_dimension(scheme: DataFrame) -> DataFrame:
 
 def segment_counts(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
     """Customers per scheme segment in order, zeros included; unknown labels ignored."""
+    segmented = require_table(segmented, "the segmented customer table", ["CustomerID", "segment"])
     counts = segmented.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
     return (
         segment_dimension(scheme)

@@ -90,7 +90,7 @@ def snapshot_segments(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -
     """Per (snapshot, customer): scores ranked within the snapshot, and segment."""
     base = snapshot_customers(w, as_of_dates)
     scored = rfm_scores(base, keys=("snapshot_id",))
-    return customer_segments(scored, scheme)
+    return customer_segments(scored, scheme, may_be_empty=True)
 
 
 def rfm_snapshot_series(w: DataFrame, as_of_dates: DataFrame, scheme: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.special import beta_two_sided_p, chi2_upper_tail, normal_two_sided_p
+from patronage.operators.contracts import METRICS, require_segmented
 from patronage.operators.ranking import exact_quantiles, midrank, running_counts, stacked_values, value_counts
 from patronage.operators.segments import segment_dimension
 
@@ -23,7 +24,6 @@ METRIC_PAIRS = [
     ("recency_days", "monetary"),
     ("frequency", "monetary"),
 ]
-METRICS = ["recency_days", "frequency", "monetary"]
 
 
 def guarded_corr(x: Column, y: Column) -> Column:
@@ -62,6 +62,7 @@ def _pair_aggregate(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 
 def rfm_pearson(segmented: DataFrame) -> DataFrame:
     """Pearson r, n and two-sided p for the three metric pairs, in one aggregate."""
+    segmented = require_segmented(segmented)
     wide = _pair_aggregate(segmented, {m: m for m in METRICS})
     return _pair_rows(wide, "r").select("pair", "n", "r", "p_value")
 
@@ -71,6 +72,7 @@ def rfm_spearman(segmented: DataFrame) -> DataFrame:
 
     Takes one row per customer.
     """
+    segmented = require_segmented(segmented)
     values = {m: F.col(m).cast("double") for m in METRICS}
     ranks = running_counts(value_counts(segmented, values)).select("metric", "value", midrank().alias("rank"))
     ranked = (
@@ -110,6 +112,7 @@ def rfm_normality(segmented: DataFrame, min_n: int = 8) -> DataFrame:
 
     Null, with n given, when a metric is constant or has fewer than ``min_n`` values.
     """
+    segmented = require_segmented(segmented)
     rows = F.array(
         *[
             F.struct(
@@ -134,6 +137,7 @@ def rfm_normality(segmented: DataFrame, min_n: int = 8) -> DataFrame:
 def segment_profiles(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
     """Per scheme segment: customers, and mean, exact median and sample deviation
     of frequency and monetary; empty segments get 0 and nulls."""
+    segmented = require_segmented(segmented)
     known = segmented.join(segment_dimension(scheme).select("segment"), "segment", "left_semi")
     moments = known.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -191,6 +195,7 @@ def kruskal_wallis(segmented: DataFrame, scheme: DataFrame, metrics: tuple[str,
     Fails at run time when fewer than two segments are non-empty or a
     non-empty segment has one customer.
     """
+    segmented = require_segmented(segmented)
     known = segmented.join(segment_dimension(scheme).select("segment"), "segment", "left_semi")
 
     def per_metric(m: str) -> Column:
@@ -280,6 +285,7 @@ def mann_whitney(
     Spark sums the ranks; the one row per metric that is left comes to the
     session, where the exact probability is counted in whole numbers.
     """
+    segmented = require_segmented(segmented)
     sums = _rank_sums(segmented.where(F.col("segment").isin(first, second)), metrics, "segment")
     is_first = F.col("segment") == first
     rows = []

@@ -17,6 +17,7 @@ from patronage.operators import baskets, charts, customer_reports, snapshots
 from patronage.schema import LINE_COLUMNS, LINE_SCHEMA
 from patronage.session import apply_recommended_conf, checkpoint_root, scratch_path
 from patronage.sources import sinks
+from patronage.sources.extracts import DATE_FORMAT
 from patronage.sources.tables import read_lines, read_table, segment_scheme
 
 
@@ -315,11 +316,12 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_history_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every snapshot's segmented customers to ``output`` and return the dated periods."""
-    dates = read_table(spark, folder, "as_of_dates")
-    segmented = snapshots.snapshot_segments(cleaning.require_fields(_working(spark, folder)), dates, _scheme(spark, folder))
+    from patronage.plans.pipeline import build_segment_history
+
     output = output or scratch_path(spark, "segment_snapshots")
-    sinks.write_table(segmented, output, [folder], partition_by=["snapshot_id"])
-    return snapshots.segment_history(spark.read.schema(segmented.schema).parquet(output), dates)
+    return build_segment_history(
+        spark, _lines(spark, folder), read_table(spark, folder, "as_of_dates"), _scheme(spark, folder), output, [folder]
+    )
 
 
 # Customer reports --------------------------------------------------------------------
@@ -400,26 +402,38 @@ def csv_extract_load(spark: SparkSession, folder: str, output: str | None = None
     return load.lines
 
 
-def extract_history_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Check and parse the extracts, append their new lines to ``output``/added_lines, and report per file.
+def extract_history_load(
+    spark: SparkSession,
+    folder: str,
+    extracts: str,
+    output: str | None = None,
+    date_format: str = DATE_FORMAT,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Load the CSV files of the folder ``extracts`` into the history, and report per file.
 
-    The history is ``invoice_lines`` and what earlier runs with the same output added.
+    Files that fail the check against ``file_manifest`` add nothing. The lines that neither
+    ``invoice_lines`` nor an earlier run with the same output holds are appended to
+    ``output``/added_lines; lines that do not parse go to ``output``/quarantine. The extract
+    files are only read.
     """
     from patronage.plans.pipeline import path_exists
-    from patronage.sources import extracts
+    from patronage.sources import extract_files, extracts as parsing
 
     history = _lines(spark, folder).select(*LINE_COLUMNS)
-    landing = read_table(spark, folder, "landing_csv")
     output = output or scratch_path(spark, "extract_history")
     added = f"{output}/added_lines"
     if path_exists(spark, added):
         history = history.unionByName(spark.read.schema(LINE_SCHEMA).parquet(added))
-    check = extracts.manifest_check(landing, read_table(spark, folder, "file_manifest")).checkpoint(eager=True)
-    load = extracts.load_extracts(landing.join(check.where("status = 'ok'").select("file_name"), "file_name", "left_semi"))
-    new = extracts.new_history_lines(load.lines, history).checkpoint(eager=True)
-    sinks.write_table(load.quarantine, f"{output}/quarantine", [folder])
-    sinks.write_table(new.select(*LINE_COLUMNS), added, [folder], mode="append")
-    return extracts.history_load_report(check, load, new)
+    records = extract_files.read_extract_files(spark, extracts, multi_line)
+    check = parsing.compare_files(extract_files.stored_digests(spark, extracts), read_table(spark, folder, "file_manifest"))
+    check = check.checkpoint(eager=True)
+    sound = check.where("status = 'ok'").select("file_name")
+    load = parsing.load_extracts(records.join(sound, "file_name", "left_semi"), date_format=date_format)
+    new = parsing.new_history_lines(load.lines, history).checkpoint(eager=True)
+    sinks.write_table(load.quarantine, f"{output}/quarantine", [folder, extracts])
+    sinks.write_table(new.select(*LINE_COLUMNS), added, [folder, extracts], mode="append")
+    return parsing.history_load_report(check, load, new)
 
 
 def extract_manifest_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,3 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark reads it: with its file system, absolute, and without links or dots."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(conf)
+    place, missing = fs.makeQualified(place), []
+    while place.getParent() is not None and not fs.exists(place):
+        missing.insert(0, place.getName())
+        place = place.getParent()
+    uri = fs.resolvePath(place).toUri()
+    held = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.join(held, *missing)}"
