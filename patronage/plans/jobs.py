@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import cleaning, eda, insights, quality, rfm, segments, stats
-from patronage.operators import baskets, charts, customer_reports, snapshots
+from patronage.operators import baskets, charts, customer_reports, month_figures, snapshots
 from patronage.schema import LINE_COLUMNS, LINE_SCHEMA
 from patronage.session import apply_recommended_conf, checkpoint_root, scratch_path
 from patronage.sources import sinks
@@ -168,6 +168,14 @@ def line_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return eda.line_correlations(_working(spark, folder))
 
 
+def period_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the figures of every month in ``output`` and profile all spans of months from them."""
+    output = output or scratch_path(spark, "month_figures")
+    sinks.check_destination(output, [folder])
+    month_figures.store_months(_working(spark, folder), output)
+    return month_figures.period_profile(spark, output)
+
+
 # Customers, scores and segments --------------------------------------------------
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
