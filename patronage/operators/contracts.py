@@ -23,7 +23,8 @@ def require_table(
 
     Missing columns, named in sorted order, and columns that are not numeric raise at
     once. A table without rows fails when the result is computed: the plan gets a branch
-    that looks for one row and, without one, raises; so no job runs before that.
+    that looks for one row and, without one, raises; so no job runs before that. A caller
+    that has checked a table further up passes ``may_be_empty``.
     """
     missing = sorted({*columns, *numeric} - {*df.columns})
     if missing:
@@ -40,14 +41,15 @@ def require_table(
     return df.union(nothing.select(*[refuse.cast(f.dataType).alias(f.name) for f in df.schema]))
 
 
-def require_lines(w: DataFrame) -> DataFrame:
+def require_lines(w: DataFrame, may_be_empty: bool = False) -> DataFrame:
     """Invoice lines that customers can be measured by."""
-    return require_table(w, "the invoice line table", ["CustomerID", "InvoiceDate", "InvoiceNo"], ["Quantity", "UnitPrice"])
+    columns, numbers = ["CustomerID", "InvoiceDate", "InvoiceNo"], ["Quantity", "UnitPrice"]
+    return require_table(w, "the invoice line table", columns, numbers, may_be_empty)
 
 
-def require_customers(customers: DataFrame) -> DataFrame:
+def require_customers(customers: DataFrame, may_be_empty: bool = False) -> DataFrame:
     """Customers with their three metrics."""
-    return require_table(customers, "the customer table", ["CustomerID"], METRICS)
+    return require_table(customers, "the customer table", ["CustomerID"], METRICS, may_be_empty)
 
 
 def require_scored(scored: DataFrame, may_be_empty: bool = False) -> DataFrame:

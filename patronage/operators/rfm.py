@@ -56,10 +56,12 @@ def _as_column(reference_date: Column | dt.datetime | str | None, w: DataFrame)
     return F.lit(reference_date).cast("timestamp_ntz")
 
 
-def customer_rfm_exact(w: DataFrame, reference_date: Column | dt.datetime | str | None = None) -> DataFrame:
+def customer_rfm_exact(
+    w: DataFrame, reference_date: Column | dt.datetime | str | None = None, may_be_empty: bool = False
+) -> DataFrame:
     """Customer RFM with ``monetary`` kept as an exact decimal, for scoring."""
     ref = _as_column(reference_date, w)
-    w = require_lines(w)
+    w = require_lines(w, may_be_empty)
     # The reference date is placed in its own column first so that its scalar
     # subquery is evaluated once, not once per use.
     return (
@@ -142,14 +144,14 @@ def with_rfm_scores(customers: DataFrame, keys: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def rfm_scores(rfm: DataFrame, keys: tuple[str, ...] = (), may_be_empty: bool = False) -> DataFrame:
     """Recency, frequency and monetary scores 1-5, recency reversed.
 
     With ``keys`` (such as a snapshot id) customers are ranked within each key
     group. The customer table is checkpointed first, as ranking reads it twice.
     """
     # Without customers a group key, such as a snapshot, has no rows.
-    base = (rfm if keys else require_customers(rfm)).withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE)).checkpoint(eager=True)
+    base = require_customers(rfm, may_be_empty or bool(keys)).withColumn("monetary", F.col("monetary").cast(MONEY_SUM_TYPE)).checkpoint(eager=True)
     first = [*keys, "CustomerID", "recency_days", "frequency", "monetary"]
     scores = ["recency_score", "frequency_score", "monetary_score"]
     return (

@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, eda, insights, quality, rfm, segments, stats
 from patronage.operators import baskets, charts, customer_reports, month_figures, snapshots
+from patronage.operators.contracts import require_lines
 from patronage.schema import LINE_COLUMNS, LINE_SCHEMA
 from patronage.session import apply_recommended_conf, checkpoint_root, scratch_path
 from patronage.sources import sinks
@@ -41,15 +43,17 @@ def _reference_date(spark: SparkSession, folder: str):
 
 
 def _rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.customer_rfm_exact(_working(spark, folder), _reference_date(spark, folder))
+    # A look at the valid lines tells, before any shuffle, whether there are customers to measure.
+    w = cleaning.working_table(require_lines(cleaning.remove_invalid(_lines(spark, folder))))
+    return rfm.customer_rfm_exact(w, _reference_date(spark, folder), may_be_empty=True)
 
 
 def _segmented(spark: SparkSession, folder: str) -> DataFrame:
     """The segmented customer table, checkpointed: the tests and insights read it
     many times, and the checkpoint cuts the scoring plan's lineage."""
     checkpoint_root(spark)
-    scored = rfm.rfm_scores(_rfm(spark, folder).drop("last_purchase"))
-    return segments.customer_segments(scored, _scheme(spark, folder)).checkpoint(eager=True)
+    scored = rfm.rfm_scores(_rfm(spark, folder).drop("last_purchase"), may_be_empty=True)
+    return segments.customer_segments(scored, _scheme(spark, folder), may_be_empty=True).checkpoint(eager=True)
 
 
 # Raw-table profile and cleaning -------------------------------------------------
@@ -172,14 +176,15 @@ def period_profile(spark: SparkSession, folder: str, output: str | None = None)
     """Store the figures of every month in ``output`` and profile all spans of months from them."""
     output = output or scratch_path(spark, "month_figures")
     sinks.check_destination(output, [folder])
-    month_figures.store_months(_working(spark, folder), output)
+    checkpoint_root(spark)
+    month_figures.store_months(_working(spark, folder).checkpoint(eager=True), output)
     return month_figures.period_profile(spark, output)
 
 
 # Customers, scores and segments --------------------------------------------------
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.customer_rfm(_working(spark, folder), _reference_date(spark, folder))
+    return _rfm(spark, folder).withColumn("monetary", F.col("monetary").cast("double"))
 
 
 def customer_rfm_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +197,7 @@ def midrank_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
-    return rfm.rfm_scores(_rfm(spark, folder).drop("last_purchase"))
+    return rfm.rfm_scores(_rfm(spark, folder).drop("last_purchase"), may_be_empty=True)
 
 
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
