@@ -83,14 +83,19 @@ def score_starts(df: DataFrame, values: dict[str, Column], keys: Sequence[str] =
     ``levels``, in whole numbers. It never falls as values grow, so these few
     starts score every row without a join on values.
     """
-    ranked = running_counts(value_counts(df, values, keys), (*keys, "metric"))
+    return starts_of_counts(value_counts(df, values, keys), list(values), keys, levels)
+
+
+def starts_of_counts(counts: DataFrame, metrics: Sequence[str], keys: Sequence[str] = (), levels: int = 5) -> DataFrame:
+    """``score_starts`` from the rows of ``value_counts``, which may have been kept from earlier."""
+    ranked = running_counts(counts, (*keys, "metric"))
     reached = F.lit(levels) * (F.col("below") + F.col("at_most"))
     return ranked.groupBy(*keys).agg(
         *[
             F.min(
                 F.when((F.col("metric") == m) & (reached >= F.lit(2 * (level - 1)) * F.col("n")), F.col("value"))
             ).alias(f"{m}_{level}")
-            for m in values
+            for m in metrics
             for level in range(2, levels + 1)
         ]
     )

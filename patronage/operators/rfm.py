@@ -129,14 +129,17 @@ def midrank_score(df: DataFrame, column: str, key: str = "CustomerID") -> DataFr
     return scored.select(key, column, up.alias("score_up"), (F.lit(6) - up).alias("score_down"))
 
 
-def with_rfm_scores(customers: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def with_rfm_scores(customers: DataFrame, keys: tuple[str, ...] = (), starts: DataFrame | None = None) -> DataFrame:
     """Add the three scores; all other columns pass through.
 
+    Known starts of the scores spare ranking the customers.
+
     Values are ranked at four exact decimals, so equal spends tie.
     """
     values = {m: F.col(m).cast(MONEY_SUM_TYPE) for m in ("recency_days", "frequency", "monetary")}
     score = {m: score_from_starts(v, m) for m, v in values.items()}
-    return with_score_starts(customers, score_starts(customers, values, keys), keys).select(
+    starts = score_starts(customers, values, keys) if starts is None else starts
+    return with_score_starts(customers, starts, keys).select(
         *customers.columns,
         (F.lit(6) - score["recency_days"]).alias("recency_score"),
         score["frequency"].alias("frequency_score"),

@@ -51,7 +51,11 @@ def segment_dimension(scheme: DataFrame) -> DataFrame:
 
 def segment_counts(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
     """Customers per scheme segment in order, zeros included; unknown labels ignored."""
-    segmented = require_table(segmented, "the segmented customer table", ["CustomerID", "segment"])
+    return count_by_segment(require_table(segmented, "the segmented customer table", ["CustomerID", "segment"]), scheme)
+
+
+def count_by_segment(segmented: DataFrame, scheme: DataFrame) -> DataFrame:
+    """``segment_counts`` of a table that may be empty."""
     counts = segmented.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
     return (
         segment_dimension(scheme)

@@ -505,10 +505,9 @@ def arrivals_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.streaming.arrivals import held_lines, run_merge
+    from patronage.streaming.arrivals import current_months, run_merge
 
-    state = run_merge(_arrivals(spark, folder), scratch_path(spark, "arrivals_months"))
-    return eda.monthly_trends(held_lines(spark, state))
+    return current_months(spark, run_merge(_arrivals(spark, folder), scratch_path(spark, "arrivals_months")))
 
 
 def customer_rfm_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,13 +521,13 @@ def customer_rfm_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from patronage.streaming.arrivals import latest_segment_counts, run_merge
+    from patronage.streaming.arrivals import current_segment_counts, run_merge
 
     state = run_merge(
         _arrivals(spark, folder), scratch_path(spark, "segment_counts_stream"), history=_lines(spark, folder),
-        scheme=_scheme(spark, folder),
+        track_customers=True,
     )
-    return latest_segment_counts(spark, state)
+    return current_segment_counts(spark, state, _scheme(spark, folder))
 
 
 def arrivals_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from patronage.operators import cleaning, eda
+from patronage.operators import cleaning, eda, rfm, segments
 from patronage.operators.rfm import customer_rfm
+from patronage.sources.tables import segment_scheme
 from patronage.streaming import arrivals
 
+from helpers import lines, ts
+
 
 def _split_arrivals(spark, data_root, out_dir):
     src = spark.read.parquet(f"{data_root}/sf0.001/line_arrivals.parquet")
@@ -58,13 +61,32 @@ def test_dedup_stream_restart(spark, data_root, out_dir):
     assert got.exceptAll(want).count() == 0
 
 
-def test_monthly_trends_from_arrivals_count_replays_once(spark, data_root, out_dir):
+def test_months_and_segments_stay_current(spark, data_root, out_dir):
     src, feed = _split_arrivals(spark, data_root, out_dir)
+    history = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
     reader = (spark.readStream.schema(arrivals.ARRIVAL_SCHEMA).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", "2").parquet(feed))
-    state = arrivals.run_merge(reader, f"{out_dir}/months")
-    got = {r["month"]: (r["transactions"], round(r["revenue"], 4))
-           for r in eda.monthly_trends(arrivals.held_lines(spark, state)).collect()}
-    want = {r["month"]: (r["transactions"], round(r["revenue"], 4))
-            for r in eda.monthly_trends(cleaning.working_table(src.drop("arrived_at", "batch_id"))).collect()}
-    assert got == want
+    state = arrivals.run_merge(reader, f"{out_dir}/state", history=history, track_customers=True)
+    expected = cleaning.working_table(history.unionByName(src.drop("arrived_at", "batch_id"))).persist()
+    months = [(r.month, r.transactions, round(r.revenue, 4)) for r in arrivals.current_months(spark, state).collect()]
+    assert months == [(r.month, r.transactions, round(r.revenue, 4)) for r in eda.monthly_trends(expected).collect()]
+    scheme = segment_scheme(spark)
+    segmented = segments.customer_segments(rfm.rfm_scores(rfm.customer_rfm_exact(expected).drop("last_purchase")), scheme)
+    assert arrivals.current_segment_counts(spark, state, scheme).collect() == segments.segment_counts(segmented, scheme).collect()
+
+
+def test_small_batch_touches_only_its_own_buckets(spark, out_dir):
+    state = arrivals.MergeState(out_dir)
+    merger = arrivals.ArrivalMerger(state, track_customers=True)
+    sale = lambda invoice, customer, day, price: (invoice, "a", "x", 1, day and ts(day), price, customer, "V")
+    merger.seed(lines(spark, [sale(str(c), c, "2025-01-01 10:00", 2.0) for c in range(500)]))
+    # One customer buys, on a known and on a new invoice; a line without a date comes twice.
+    rows = [sale("7", 7, "2025-01-01 10:00", 3.0), sale("900", 7, "2025-02-01 10:00", 1.0), sale("901", 7, None, 1.0)]
+    for epoch in (0, 0, 1):  # the first epoch is replayed
+        merger(lines(spark, rows).selectExpr("*", "timestamp_ntz'2025-03-01 00:00:00' arrived_at", "1L batch_id"), epoch)
+    held = spark.read.parquet(state.customers)
+    assert held.where("epoch = 0").select("bucket").distinct().count() == 1 and held.where("epoch = 1").count() == 0
+    now = {r.CustomerID: (r.frequency, float(r.monetary)) for r in arrivals.latest_customers(spark, state).collect()}
+    assert now == {c: (3, 7.0) if c == 7 else (1, 2.0) for c in range(500)}
+    assert arrivals.held_lines(spark, state).count() == 503
+    assert [tuple(r) for r in arrivals.current_months(spark, state).collect()] == [("2025-01", 500, 1003.0), ("2025-02", 1, 1.0)]
