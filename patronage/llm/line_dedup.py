@@ -95,16 +95,17 @@ def _marked(units: DataFrame, run: int) -> DataFrame:
     digest = ["digest_1", "digest_2"]
     firsts = (
         units.groupBy(*digest)
-        .agg(F.min(F.struct("id", "span")).alias("first"), F.count(F.lit(1)).alias("times"))
+        .agg(F.min(F.struct("id", "own", "span")).alias("first"), F.count(F.lit(1)).alias("times"))
         .where("times > 1")
         .drop("times")
     )
     begin = F.shiftright("span", 32)
     size = F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)) - begin
+    later = F.struct("id", "own") > F.struct("first.id", "first.own")
     apart = begin - F.shiftright("first.span", 32) >= F.least(size, F.lit(run))
     return (
         units.join(firsts, digest, "left")
-        .withColumn("gone", F.coalesce((F.col("id") > F.col("first.id")) | apart, F.lit(False)))
+        .withColumn("gone", F.col("first").isNotNull() & (later | apart))
         .drop("first", *digest)
     )
 
@@ -123,10 +124,13 @@ def drop_repeated_lines(
     removed_characters.
 
     A null text counts as empty and loses nothing. Rows without an identifier come
-    back unchanged. Rows that repeat an identifier are taken as one document: what
-    is removed from one is removed from all. An empty table gives no rows.
+    back unchanged. Repeated rows are taken as one document and come back alike;
+    different texts that share an identifier are documents of their own. An empty table
+    gives no rows. Other columns are not read.
     """
     known = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    # Tells apart different texts that share an identifier.
+    known = known.withColumn("own", F.hash("body"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,12 +145,12 @@ def drop_repeated_lines(
     def units(part: pa.RecordBatch, firsts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         one, two, first, after, names = columns
         text = np.searchsorted(firsts, first, side="right") - 1
-        ids = part.column("id").to_numpy(zero_copy_only=False)[text]
+        ids, own = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("id", "own"))
         span = (first - firsts[text] << 32) + after - firsts[text]
         two = (two >> np.uint64(32)).astype(np.uint32).view(np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(one.view(np.int64)), pa.array(two), pa.array(ids.astype(np.int64)), pa.array(span), pa.array(names)],
-            ["digest_1", "digest_2", "id", "span", "name"],
+            [pa.array(one.view(np.int64)), pa.array(two), pa.array(ids.astype(np.int64)), pa.array(own), pa.array(span), pa.array(names)],
+            ["digest_1", "digest_2", "id", "own", "span", "name"],
         )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,23 +191,23 @@ def drop_repeated_lines(
                 one, two = (ta.windows(values, run_words)[first] for values in (words, ta.mix(words ^ _SECOND)))
                 yield units(part, firsts, one, two, first, first + run_words, np.zeros(len(first), np.int64))
 
-    kind = "digest_1 long, digest_2 int, id long, span long, name long"
+    kind = "digest_1 long, digest_2 int, id long, own int, span long, name long"
     with_id = known.where("id is not null")
     named = with_id.mapInArrow(name, "name long, id long")
     shared = named.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
     suspects = named.join(shared, "name").groupBy("id").agg(F.collect_set("name").alias("names"))
     found = _stored(
-        with_id.join(suspects, "id", "left").select("id", "body", "names").mapInArrow(find, kind), "repeated-stretches"
+        with_id.join(suspects, "id", "left").select("id", "own", "body", "names").mapInArrow(find, kind), "repeated-stretches"
     )
     marked = _stored(_marked(found, run_words), "marked-stretches")
     left = marked.where("not gone and name >= 0")
     mixed = left.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    ends = left.join(mixed, "name").groupBy("id").agg(F.collect_list("span").alias("spans"))
-    runs = _stored(with_id.join(ends, "id").select("id", "body", "spans").mapInArrow(single, kind), "repeated-runs")
+    ends = left.join(mixed, "name").groupBy("id", "own").agg(F.collect_list("span").alias("spans"))
+    runs = _stored(with_id.join(ends, ["id", "own"]).select("id", "own", "body", "spans").mapInArrow(single, kind), "repeated-runs")
     spans = (
         marked.union(_marked(runs, run_words).select(*marked.columns))
         .where("gone")
-        .groupBy("id")
+        .groupBy("id", "own")
         .agg(F.collect_list("span").alias("spans"))
     )
 
@@ -224,7 +228,7 @@ def drop_repeated_lines(
             )
 
     return (
-        known.join(spans, "id", "left")
+        known.join(spans, ["id", "own"], "left")
         .select("id", "body", "spans")
         .mapInArrow(cut, "id long, text string, removed array<struct<begin:long,end:long>>, removed_characters long")
         .withColumnRenamed("id", id_col)

@@ -103,11 +103,13 @@ def similar_documents(
 
     Texts that are null or have no words link with nothing. Texts with the same
     n-grams link whatever their number, and only one of them takes part in the
-    product. Repeated rows each come back; rows without an identifier come back
-    with component_id null unless another row has the same n-grams. An empty table
-    gives no rows.
+    product. Repeated rows each come back. Different texts that share an identifier, or
+    have none, are linked each by itself; component_id is null when no linked row has an
+    identifier. An empty table gives no rows. Other columns are not read.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).withColumn(
+        "text_hash", F.xxhash64("body")
+    )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,48 +128,61 @@ def similar_documents(
                     marks[full] = signatures([sets[i] for i in full])
                 lengths = np.where(sizes > 0, SIGNATURES, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), pa.array(digest[0].view(np.int64)),
+                    [part.column("id"), part.column("text_hash"), pa.array(sizes), pa.array(digest[0].view(np.int64)),
                      pa.array(digest[1].view(np.int64)),
                      pa.ListArray.from_arrays(
                          pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(marks[full].ravel().view(np.int64)))],
-                    ["id", "n_shingles", "set_1", "set_2", "marks"],
+                    ["id", "text_hash", "n_shingles", "set_1", "set_2", "marks"],
                 )
 
     read_rows = rows.mapInArrow(
-        read, "id long, n_shingles long, set_1 long, set_2 long, marks array<long>"
+        read, "id long, text_hash long, n_shingles long, set_1 long, set_2 long, marks array<long>"
     ).checkpoint()
     same = ["n_shingles", "set_1", "set_2"]
+    # Different texts may share an identifier, so the set of n-grams names what is linked.
     distinct = (
-        read_rows.where("n_shingles > 0 and id is not null")
+        read_rows.where("n_shingles > 0")
         .groupBy(*same)
-        .agg(F.min("id").alias("first_id"), F.first("marks").alias("marks"))
+        .agg(
+            F.min("id").alias("smallest_id"),
+            F.min(F.struct("id", "text_hash")).alias("first"),
+            F.first("marks").alias("marks"),
+        )
+        .withColumn("own", F.xxhash64(*same))
     )
-    marks = distinct.select("first_id", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("first_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    families = connected(marks.join(shared, "mark").select("first_id", "hub"), "first_id", "hub").checkpoint()
+    marks = distinct.select("own", F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.min("own").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    families = connected(marks.join(shared, "mark").select("own", "hub"), "own", "hub").checkpoint()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.tobytes() for s in ta.shingle_sets(batch.column("body"), width)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("group"), batch.column("id"), pa.array(sets, pa.binary())], ["group", "id", "ngrams"]
+                [batch.column("group"), batch.column("own"), pa.array(sets, pa.binary())], ["group", "id", "ngrams"]
             )
 
     def compare(table: pa.Table, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return overlapping([np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()], block, percent)
 
+    wanted = families.select(F.col("node").alias("own"), F.col("component").alias("group")).join(
+        distinct.select("own", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "own"
+    )
     members = (
-        rows.join(families.select(F.col("node").alias("id"), F.col("component").alias("group")), "id")
-        .dropDuplicates(["id"])
-        .select("group", "id", "body")
+        rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+        .dropDuplicates(["id", "text_hash"])
+        .select("group", "own", "body")
         .mapInArrow(gather, "group long, id long, ngrams binary")
     )
     linked = connected(link_groups(members, compare), "id", "root")
     classes = (
         distinct.drop("marks")
-        .join(linked, F.col("first_id") == F.col("node"), "left")
-        .select(*same, F.coalesce("component", "first_id").alias("component_id"))
+        .join(linked, F.col("own") == F.col("node"), "left")
+        .select(*same, "smallest_id", F.coalesce("component", "own").alias("component"))
+    )
+    smallest = classes.groupBy("component").agg(F.min("smallest_id").alias("component_id"), F.count(F.lit(1)).alias("sets"))
+    classes = classes.join(smallest.where("sets > 1"), "component", "left").select(
+        *same, F.coalesce("component_id", "smallest_id").alias("component_id")
     )
-    return read_rows.drop("marks").join(classes, same, "left").select(
+    return read_rows.drop("marks", "text_hash").join(classes, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )

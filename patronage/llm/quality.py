@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from patronage.llm import text_arrays as ta
 
 PASSAGE_WORDS = 128
-#: Training reads so many labelled documents, and so many passages of each, spread evenly.
+#: Training reads so many labelled documents, each whole.
 LABELLED_DOCUMENTS = 6000
-LABELLED_PASSAGES = 32
 
 # Character kinds: white space, lower case, upper case, digits, other bytes of
 # longer characters, then every ASCII mark for itself.
@@ -134,8 +133,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_
             x, first = passages(batch.column("body"))
             bags = []
             for a, b in zip(first[:-1], first[1:], strict=True):
-                take = np.unique(np.linspace(a, b - 1, LABELLED_PASSAGES).astype(int))
-                bags.append(x[take].tobytes())
+                bags.append(x[a:b].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("label"), pa.array(bags, pa.binary())], ["id", "label", "bag"]
             )

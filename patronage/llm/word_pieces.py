@@ -218,11 +218,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
+def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", keep_ids: bool = False) -> DataFrame:
     """Add the decoded text, and digests of the ids and of that text, to encoded rows.
 
     Returns `id_col`, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit
-    numbers), decoded, and decoded_sha256 (of its UTF-8 bytes). Null ids count as none.
+    numbers), decoded, and decoded_sha256 (of its UTF-8 bytes), and with `keep_ids` the
+    ids. Null ids count as none.
     """
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
@@ -239,11 +240,11 @@ def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> D
                 texts.append(" ".join(names[own]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.string()),
-                 pa.array(texts, pa.string()), pa.array([sha256(t.encode()).hexdigest() for t in texts], pa.string())],
-                ["id", "n_tokens", "ids_sha256", "decoded", "decoded_sha256"],
+                 pa.array(texts, pa.string()), pa.array([sha256(t.encode()).hexdigest() for t in texts], pa.string()),
+                 *([ids] if keep_ids else [])],
+                ["id", "n_tokens", "ids_sha256", "decoded", "decoded_sha256", *(["ids"] if keep_ids else [])],
             )
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(
-        decode, f"id {id_type}, n_tokens long, ids_sha256 string, decoded string, decoded_sha256 string"
-    ).withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, n_tokens long, ids_sha256 string, decoded string, decoded_sha256 string"
+    return rows.mapInArrow(decode, schema + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_col)
