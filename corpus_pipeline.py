@@ -17,37 +17,40 @@ from patronage.session import scratch_path
 from patronage.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each; identifiers may be missing or shared by different texts."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language is certain enough, and put it into `lang`.
 
     The stated language counts as the declared one and the source as the host.
-    Documents without words or identifier go; of rows that repeat an identifier one
-    stays. When no row states a language, none can be learned and all rows stay.
+    Documents without words go. When no row states a language, none can be learned and
+    all rows stay.
     """
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs
+    rows = _numbered(docs)
     found = language.identify(
-        docs, language.train_letters(docs), declared=F.col("lang"), host=F.col("source")
-    ).where("language is not null")
-    known = found.select("doc_id", "language").dropDuplicates(["doc_id"])
-    return (
-        docs.join(known, "doc_id")
-        .withColumn("lang", F.col("language"))
-        .select(*docs.columns)
-        .dropDuplicates(["doc_id"])
+        rows, language.train_letters(docs), id_col="_row", declared=F.col("lang"), host=F.col("source")
     )
+    known = found.where("language is not null").select("_row", F.col("language").alias("_known"))
+    return rows.join(known, "_row").withColumn("lang", F.col("_known")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest identifier of those with identical text."""
-    kept = content_sort.content_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first row of those with identical text."""
+    rows = _numbered(docs)
+    kept = content_sort.content_groups(rows, id_col="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that is linked by shared five-word runs."""
-    kept = ngram_join.similar_documents(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first row of each group that is linked by shared five-word runs."""
+    rows = _numbered(docs)
+    kept = ngram_join.similar_documents(rows, id_col="_row").where("component_id = _row").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,13 +58,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document that the mix takes twice comes back as two rows.
     """
-    places = mixing.mix(docs).select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(places, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    rows = _numbered(docs)
+    places = mixing.mix(rows, id_col="_row").select("_row", F.explode("positions").alias("_position"))
+    return rows.join(places, "_row").orderBy("_position", "_row").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The vocabulary ids of every row, in the order of the mix."""
-    return word_pieces.encode_texts(docs, vocabulary()).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    """Every row's vocabulary ids and the text decoded from them, with its place in training order.
+
+    Rows written in order keep it in the numbers of their files and of the rows in them,
+    while Spark may read the files in any order; `training_position` comes from these.
+    """
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("long")
+    place = F.shiftleft(part, 40) + F.col("_metadata.row_index")
+    rows = docs.select(F.struct(place.alias("training_position"), "doc_id").alias("key"), "text")
+    encoded = word_pieces.encode_texts(rows, vocabulary(), id_col="key")
+    return word_pieces.decode_ids(encoded, vocabulary(), id_col="key", keep_ids=True).select("key.*", "n_tokens", "ids", "decoded")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -71,7 +83,7 @@ STAGES: list[tuple[str, Stage]] = [
     ("exact deduplication", drop_exact_copies),
     ("near deduplication", drop_near_copies),
     ("source mix", mix_sources),
-    ("encoding", encode_pieces),
+    ("encoding and decoding", encode_pieces),
 ]
 
 
