@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.special import beta_two_sided_p, chi2_upper_tail, normal_two_sided_p
-from patronage.operators.contracts import METRICS, require_segmented
+from patronage.operators.contracts import METRICS, require_customers, require_segmented
 from patronage.operators.ranking import exact_quantiles, midrank, running_counts, stacked_values, value_counts
 from patronage.operators.segments import segment_dimension
 
@@ -62,7 +62,7 @@ def _pair_aggregate(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 
 def rfm_pearson(segmented: DataFrame) -> DataFrame:
     """Pearson r, n and two-sided p for the three metric pairs, in one aggregate."""
-    segmented = require_segmented(segmented)
+    segmented = require_customers(segmented)
     wide = _pair_aggregate(segmented, {m: m for m in METRICS})
     return _pair_rows(wide, "r").select("pair", "n", "r", "p_value")
 
@@ -72,7 +72,7 @@ def rfm_spearman(segmented: DataFrame) -> DataFrame:
 
     Takes one row per customer.
     """
-    segmented = require_segmented(segmented)
+    segmented = require_customers(segmented)
     values = {m: F.col(m).cast("double") for m in METRICS}
     ranks = running_counts(value_counts(segmented, values)).select("metric", "value", midrank().alias("rank"))
     ranked = (
@@ -112,7 +112,7 @@ def rfm_normality(segmented: DataFrame, min_n: int = 8) -> DataFrame:
 
     Null, with n given, when a metric is constant or has fewer than ``min_n`` values.
     """
-    segmented = require_segmented(segmented)
+    segmented = require_customers(segmented)
     rows = F.array(
         *[
             F.struct(

@@ -418,34 +418,39 @@ def csv_extract_load(spark: SparkSession, folder: str, output: str | None = None
 def extract_history_load(
     spark: SparkSession,
     folder: str,
-    extracts: str,
     output: str | None = None,
+    extracts: str | None = None,
     date_format: str = DATE_FORMAT,
     multi_line: bool = True,
 ) -> DataFrame:
     """Load the CSV files of the folder ``extracts`` into the history, and report per file.
 
-    Files that fail the check against ``file_manifest`` add nothing. The lines that neither
-    ``invoice_lines`` nor an earlier run with the same output holds are appended to
-    ``output``/added_lines; lines that do not parse go to ``output``/quarantine. The extract
-    files are only read.
+    Without a folder the extracts are those of the ``landing_csv`` table. Files that fail the
+    check against ``file_manifest`` add nothing. The lines that neither ``invoice_lines`` nor
+    an earlier run with the same output holds are appended to ``output``/added_lines; lines
+    that do not parse go to ``output``/quarantine. The extract files are only read.
     """
     from patronage.plans.pipeline import path_exists
     from patronage.sources import extract_files, extracts as parsing
 
     history = _lines(spark, folder).select(*LINE_COLUMNS)
     output = output or scratch_path(spark, "extract_history")
-    added = f"{output}/added_lines"
+    added, protected = f"{output}/added_lines", [folder]
     if path_exists(spark, added):
         history = history.unionByName(spark.read.schema(LINE_SCHEMA).parquet(added))
-    records = extract_files.read_extract_files(spark, extracts, multi_line)
-    check = parsing.compare_files(extract_files.stored_digests(spark, extracts), read_table(spark, folder, "file_manifest"))
-    check = check.checkpoint(eager=True)
+    if extracts is None:
+        records = read_table(spark, folder, "landing_csv")
+        digests = parsing.file_digests(records)
+    else:
+        protected.append(extracts)
+        records = extract_files.read_extract_files(spark, extracts, multi_line)
+        digests = extract_files.stored_digests(spark, extracts)
+    check = parsing.compare_files(digests, read_table(spark, folder, "file_manifest")).checkpoint(eager=True)
     sound = check.where("status = 'ok'").select("file_name")
     load = parsing.load_extracts(records.join(sound, "file_name", "left_semi"), date_format=date_format)
     new = parsing.new_history_lines(load.lines, history).checkpoint(eager=True)
-    sinks.write_table(load.quarantine, f"{output}/quarantine", [folder, extracts])
-    sinks.write_table(new.select(*LINE_COLUMNS), added, [folder, extracts], mode="append")
+    sinks.write_table(load.quarantine, f"{output}/quarantine", protected)
+    sinks.write_table(new.select(*LINE_COLUMNS), added, protected, mode="append")
     return parsing.history_load_report(check, load, new)
 
 

@@ -59,7 +59,7 @@ def test_missing_columns_are_named_in_order(spark):
 
 def test_text_for_numbers_is_refused(spark):
     full = spark.createDataFrame([(1, 1, 1, 1.0, 1, 1, 1, "Champions")], SEGMENTED)
-    with pytest.raises(InputError, match="'monetary' of the segmented customer table must be numeric"):
+    with pytest.raises(InputError, match="'monetary' of the customer table must be numeric"):
         stats.rfm_pearson(full.withColumn("monetary", F.col("monetary").cast("string")))
     with pytest.raises(InputError, match="'recency_score' of the scored customer table must be numeric"):
         segments.customer_segments(full.withColumn("recency_score", F.lit("5")), segment_scheme(spark))

@@ -73,7 +73,7 @@ def test_folder_to_history(spark, out_dir):
         f"{out_dir}/data/file_manifest.parquet"
     )
     for new in (1, 0):
-        report = jobs.extract_history_load(spark, f"{out_dir}/data", f"{out_dir}/extracts", f"{out_dir}/history", date_format="dd.MM.yyyy HH:mm")
+        report = jobs.extract_history_load(spark, f"{out_dir}/data", f"{out_dir}/history", f"{out_dir}/extracts", date_format="dd.MM.yyyy HH:mm")
         assert {tuple(r) for r in report.collect()} == {
             ("one.csv", "loaded", 2, 0, new), ("two.csv", "loaded", 1, 1, 0), ("changed.csv", "changed", 0, 0, 0)
         }

@@ -6,7 +6,7 @@ import pytest
 
 from patronage.operators import snapshots
 from patronage.plans import bundles, jobs, pipeline
-from patronage.sources import extracts, sinks
+from patronage.sources import extract_files, extracts, sinks
 from patronage.sources.tables import segment_scheme
 
 from helpers import lines, ts
@@ -69,7 +69,7 @@ def test_extract_files_keep_their_line_numbers(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-        read = extracts.read_extract_files(spark, str(tmp_path))
+        read = extract_files.read_extract_files(spark, str(tmp_path))
         got = read.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
