@@ -194,6 +194,9 @@ def _loaded(vocabulary: str) -> WordPieces:
     return WordPieces(vocabulary)
 
 
+_DECODED_ROWS = 256  # decoded at a time
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id_col` and ids (array of int) of every row, by its whole text.
 
@@ -229,7 +232,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", keep
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _loaded(vocabulary).names_in_order
-        for batch in batches:
+        for batch in (b.slice(k, _DECODED_ROWS) for b in batches for k in range(0, len(b), _DECODED_ROWS)):
             ids = batch.column("ids")
             at, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
             texts, sums = [], []
