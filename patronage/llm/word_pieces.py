@@ -13,7 +13,7 @@ import json
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import sha256
 
 import numpy as np
@@ -195,6 +195,39 @@ def _loaded(vocabulary: str) -> WordPieces:
 
 
 _DECODED_ROWS = 256  # decoded at a time
+Batches = Iterator[pa.RecordBatch]
+_DECODED = "n_tokens long, ids_sha256 string, decoded string, decoded_sha256 string"
+
+
+def _encode(vocabulary: str, batches: Batches) -> Batches:
+    coder = _loaded(vocabulary)
+    for batch in batches:
+        row = 0
+        for ids, begin in coder.encode(batch.column("body")):
+            own = batch.column("id").slice(row, len(begin) - 1)
+            row += len(own)
+            yield pa.RecordBatch.from_arrays(
+                [own, pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids, pa.int32()))], ["id", "ids"]
+            )
+
+
+def _decode(vocabulary: str, keep_ids: bool, batches: Batches) -> Batches:
+    names = _loaded(vocabulary).names_in_order
+    for batch in (b.slice(k, _DECODED_ROWS) for b in batches for k in range(0, len(b), _DECODED_ROWS)):
+        ids = batch.column("ids")
+        at, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+        texts, sums = [], []
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            own = flat[a:b]
+            sums.append(sha256(own.astype("<u4").tobytes()).hexdigest())
+            # These vocabularies define no way back but a blank between the pieces.
+            texts.append(" ".join(names[own]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.string()),
+             pa.array(texts, pa.string()), pa.array([sha256(t.encode()).hexdigest() for t in texts], pa.string()),
+             *([ids] if keep_ids else [])],
+            ["id", "n_tokens", "ids_sha256", "decoded", "decoded_sha256", *(["ids"] if keep_ids else [])],
+        )
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,50 +237,27 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     Repeated rows each get their ids. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _loaded(vocabulary)
-        for batch in batches:
-            row = 0
-            for ids, begin in coder.encode(batch.column("body")):
-                own = batch.column("id").slice(row, len(begin) - 1)
-                row += len(own)
-                yield pa.RecordBatch.from_arrays(
-                    [own, pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids, pa.int32()))],
-                    ["id", "ids"],
-                )
-
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(partial(_encode, vocabulary), f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", keep_ids: bool = False) -> DataFrame:
+def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
     """Add the decoded text, and digests of the ids and of that text, to encoded rows.
 
     Returns `id_col`, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit
-    numbers), decoded, and decoded_sha256 (of its UTF-8 bytes), and with `keep_ids` the
-    ids. Null ids count as none.
+    numbers), decoded, and decoded_sha256 (of its UTF-8 bytes). Null ids count as none.
     """
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(partial(_decode, vocabulary, False), f"id {id_type}, {_DECODED}").withColumnRenamed("id", id_col)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _loaded(vocabulary).names_in_order
-        for batch in (b.slice(k, _DECODED_ROWS) for b in batches for k in range(0, len(b), _DECODED_ROWS)):
-            ids = batch.column("ids")
-            at, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-            texts, sums = [], []
-            for a, b in zip(at[:-1], at[1:], strict=True):
-                own = flat[a:b]
-                sums.append(sha256(own.astype("<u4").tobytes()).hexdigest())
-                # These vocabularies define no way back but a blank between the pieces.
-                texts.append(" ".join(names[own]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.string()),
-                 pa.array(texts, pa.string()), pa.array([sha256(t.encode()).hexdigest() for t in texts], pa.string()),
-                 *([ids] if keep_ids else [])],
-                ["id", "n_tokens", "ids_sha256", "decoded", "decoded_sha256", *(["ids"] if keep_ids else [])],
-            )
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of `decode_ids`, and the ids, of every row; both ways in one Python worker."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n_tokens long, ids_sha256 string, decoded string, decoded_sha256 string"
-    return rows.mapInArrow(decode, schema + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_col)
+
+    def both(batches: Batches) -> Batches:
+        return _decode(vocabulary, True, _encode(vocabulary, batches))
+
+    return rows.mapInArrow(both, f"id {id_type}, {_DECODED}, ids array<int>").withColumnRenamed("id", id_col)
