@@ -72,8 +72,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("long")
     place = F.shiftleft(part, 40) + F.col("_metadata.row_index")
     rows = docs.select(F.struct(place.alias("training_position"), "doc_id").alias("key"), "text")
-    encoded = word_pieces.encode_texts(rows, vocabulary(), id_col="key")
-    return word_pieces.decode_ids(encoded, vocabulary(), id_col="key", keep_ids=True).select("key.*", "n_tokens", "ids", "decoded")
+    pieces = word_pieces.encode_and_decode(rows, vocabulary(), id_col="key")
+    return pieces.select("key.*", "n_tokens", "ids", "decoded")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
