@@ -67,7 +67,8 @@ def content_groups(
         )
     )
     share = min(1.0, SAMPLES_PER_RANGE * ranges / max(1, docs.count()))
-    sampled = sorted(r.key for r in rows.sample(share, seed=7).select("key").toLocalIterator())
+    # One job; the driver gets about SAMPLES_PER_RANGE short keys for each range.
+    sampled = sorted(r.key for r in rows.sample(share, seed=7).select("key").collect())
     splitters = sorted({sampled[len(sampled) * i // ranges] for i in range(1, ranges)} if sampled else ())
 
     ordered = Window.partitionBy("range").orderBy("key")

@@ -50,7 +50,7 @@ def train_letters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """Count letter triples for each language over all labelled rows.
 
     Rows without a label or text are left out. The driver receives at most 65,536
-    counts a language. Raises when no row is labelled.
+    counts a language. When no row is labelled, the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("body"), F.col(lang_col).alias("lang")).where(
         "lang is not null and body is not null"
@@ -77,7 +77,7 @@ def train_letters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         .groupBy("lang", "bucket").agg(F.sum("times").alias("times")).toPandas()
     )
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LetterModel([], np.zeros((BUCKETS, 0), np.float32))
     languages = sorted(counts["lang"].unique())
     table = np.full((BUCKETS, len(languages)), 0.1)
     table[counts["bucket"], np.searchsorted(languages, counts["lang"])] += counts["times"]
@@ -115,7 +115,8 @@ def identify(
     which rejects the row, when the text has no three letters in a row or the best
     probability is below `least`. Null texts count as empty; a null declaration or
     host adds no evidence. Repeated rows each get an answer; ties go to the first
-    language by name. An empty table gives no rows.
+    language by name. An empty table gives no rows, and a model without languages only
+    null answers. Other columns are not read.
 
     Texts count as `full_length` triples at most, since neighbouring triples are
     not independent. `strength` is the number of rows that a parent's shares weigh.
@@ -128,6 +129,16 @@ def identify(
         (F.lower(F.regexp_extract(declared, "^[A-Za-z]+", 0)) if declared is not None else empty).alias("declared"),
         (F.lower(F.nullif(host, F.lit(""))) if host is not None else empty).alias("host"),
     )
+    if not names:
+        return rows.select(
+            F.col("id").alias(id_col),
+            empty.alias("language"),
+            F.lit(None).cast("double").alias("probability"),
+            empty.alias("text_language"),
+            "declared",
+            "host",
+            F.lit(None).cast("long").alias("letters"),
+        )
     id_type = rows.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -119,7 +119,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_
     """Learn from labels (doc_id, label) and their documents (doc_id, text).
 
     Takes the `documents` labelled rows with the smallest hash of their identifier;
-    rows without a label or identifier are left out. Raises when nothing is labelled.
+    rows without a label or identifier are left out. When nothing is labelled, the
+    model gives every text a score of 0.5.
     """
     chosen = (
         labels.select(F.col("doc_id").alias("id"), F.col("label").cast("double").alias("label"))
@@ -148,7 +149,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_
         .sort_values(["id", "bag"])
     )
     if found.empty:
-        raise ValueError("no labelled document to learn quality from")
+        model = AttentionModel()
+        model.weights["score"][:] = 0
+        return model
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in found["bag"]]
     return AttentionModel().fit(bags, found["label"].to_numpy())
 
