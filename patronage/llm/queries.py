@@ -6,6 +6,7 @@ Every function takes (spark, folder), where the folder holds the Parquet tables.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,8 +104,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for its personal data.
 
-    The key comes from the session setting `spark.patronage.surrogateKey`; without it
-    the surrogates are the same for everyone and protect less.
+    The key comes from the session setting `spark.patronage.surrogateKey`. Without it
+    each call draws a secret one, so that another call gives other surrogates.
     """
-    key = spark.conf.get("spark.patronage.surrogateKey", "patronage")
+    key = spark.conf.get("spark.patronage.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key.encode())

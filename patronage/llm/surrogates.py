@@ -29,15 +29,37 @@ _NUMBER = re.compile(
 )
 _VALUE = re.compile(r"[:=]\s*[\"']?([A-Za-z0-9_/+.~-]{8,})")
 _SECRET_NAME = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api[_ -]?key)[\"']?\s*$")
+# An account number that begins with a country, with or without blanks.
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 # Forms of address, by the gender they state.
 _TITLES = {
-    "m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Κύριος"],
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία"],
+    "male": ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Signor", "Господин", "Κύριος"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Signora", "Госпожа", "Κυρία"],
+    "surname": ["Dr", "Prof", "Professor", "Doctor"],
 }
-_PERSON = regex.compile(
-    r"\b(?:(?P<m>" + "|".join(_TITLES["m"]) + ")|(?P<f>" + "|".join(_TITLES["f"]) + r"))\b\.?[ \n]"
-    r"(?P<name>\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2})"
-)
+# Common given names; with a surname after them they need no form of address.
+_GIVEN = {
+    "male": (
+        "Adam Alexander Andreas Andrew Anthony Brian Carlos Charles Daniel David Edward François George Giovanni "
+        "Giuseppe Hans Ivan Jacques James Jean John José Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Luis Marco "
+        "Matthew Michael Miguel Paul Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang "
+        "Александр Дмитрий Иван Сергей Γιώργος Νίκος"
+    ).split(),
+    "female": (
+        "Ana Anna Barbara Carmen Claire Elena Elizabeth Emily Francesca Giulia Ingrid Isabelle Jane Jennifer Jessica "
+        "Julia Karen Laura Linda Lisa Lucía Margaret Maria Marie Mary María Michelle Monika Nancy Patricia Petra Sabine "
+        "Sandra Sarah Sophie Susan Ursula Анна Елена Мария Наталья Ольга Ελένη Μαρία"
+    ).split(),
+}
+_GENDER = {name: gender for gender, names in _GIVEN.items() for name in names}
+_NAME_KINDS = ("female", "male", "surname")
+# A capitalised word; O'Neil is one, and so is the name in Smith's.
+_NAME = regex.compile(r"(?<!\p{L})\p{Lu}(?:\p{L}|['’-](?=\p{Lu}))+")
+_FULL_NAME = rf"{_NAME.pattern}(?: (?:\p{{Lu}}\. |(?:van|von|der|den|de|la|del|di|da) ){{0,3}}{_NAME.pattern}){{0,2}}"
+_TITLE = "|".join(t for titles in _TITLES.values() for t in titles)
+_ADDRESSED = regex.compile(rf"\b(?P<titles>(?:(?:{_TITLE})\b\.?[ \n])+)(?P<name>{_FULL_NAME})")
+_GIVEN_NAME = re.compile("(?:" + "|".join(_GENDER) + ") ")
+_AFTER_GIVEN = regex.compile(rf"(?:\p{{Lu}}\. |(?:van|von|der|den|de|la|del|di|da) ){{0,3}}(?P<name>(?<=[ ]){_NAME.pattern})")
 # Consonants, vowels and the last letters of male and female names, by script.
 _SCRIPTS = {
     "latin": ("bdfgklmnprstv", "aeiou", {"m": "o", "f": "a"}),
@@ -46,9 +68,49 @@ _SCRIPTS = {
 }
 
 
+def _iban_rest(account: str) -> int:
+    """An account number's remainder modulo 97, which is 1 when its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _persons(text: str) -> dict[str, str]:
+    """The parts of the names that the text introduces, in lower case, with their kind.
+
+    A name is introduced by a form of address or by a common given name before a surname.
+    """
+    found: dict[str, str] = {}
+
+    def add(part: str, kind: str) -> None:
+        # A part known as a given name stays one.
+        found[part.lower()] = min(kind, found.get(part.lower(), kind))
+
+    for m in _ADDRESSED.finditer(text):
+        titles = regex.findall(r"\p{L}+", m["titles"])
+        stated = min(kind for kind in _NAME_KINDS for t in titles if t in _TITLES[kind])
+        *given, last = _NAME.findall(m["name"])
+        for part in given:
+            add(part, _GENDER.get(part, stated))
+        add(last, "surname")
+    for m in _GIVEN_NAME.finditer(text):
+        if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] in "-'’"):
+            continue
+        if after := _AFTER_GIVEN.match(text, m.end()):
+            given = m[0][:-1]
+            add(given, _GENDER[given])
+            add(after["name"], _GENDER.get(after["name"], "surname"))
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """Begin, end, kind and plain value of each piece of personal data, in order, not overlapping."""
+    """Begin, end, kind and plain value of each piece of personal data, in order, not overlapping.
+
+    Every capitalised mention of a name counts once the text introduces it anywhere.
+    """
     found = []
+    for m in _IBAN.finditer(text):
+        account = m[0].replace(" ", "")
+        if _iban_rest(account) == 1:
+            found.append((*m.span(), "iban", account))
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower()) for m in _EMAIL.finditer(text)]
     for m in _VALUE.finditer(text):
@@ -61,15 +123,17 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 found.append((*m.span(), "address", m[0]))
         elif not _DATE.fullmatch(m[0]):
             found.append((*m.span(), "phone" if len(digits) < 13 else "account", digits))
-    for m in _PERSON.finditer(text):
-        at = m.start("name")
-        for part in m["name"].split(" "):
-            last = at + len(part) == m.end("name") and " " in m["name"]
-            found.append((at, at + len(part), "surname" if last or " " not in m["name"] else
-                          "male" if m["m"] else "female", part.lower()))
-            at += len(part) + 1
-    found.sort()
-    return [x for k, x in enumerate(found) if k == 0 or x[0] >= max(y[1] for y in found[:k][-4:])]
+    if persons := _persons(text):
+        for m in _NAME.finditer(text):
+            if kind := persons.get(m[0].lower()):
+                found.append((*m.span(), kind, m[0].lower()))
+    found.sort(key=lambda x: (x[0], -x[1]))
+    out, end = [], 0
+    for entity in found:
+        if entity[0] >= end:
+            out.append(entity)
+            end = entity[1]
+    return out
 
 
 def _check_digit(digits: str) -> str:
@@ -83,7 +147,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     seed = hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256")
     draw = np.random.default_rng(int.from_bytes(seed))
     longer = attempt // 8
-    if kind in ("male", "female", "surname"):
+    if kind in _NAME_KINDS:
         script = "cyrillic" if regex.search(r"\p{Cyrillic}", value) else "greek" if regex.search(r"\p{Greek}", value) else "latin"
         consonants, vowels, last = _SCRIPTS[script]
         size = max(2, (len(value) + 1) // 2) + longer
@@ -109,6 +173,9 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         if re.fullmatch("[0-9a-f]+", value):
             return "".join(f"{x:x}" for x in draw.integers(0, 16, len(value) + longer))
         return like(value + "0" * longer)
+    if kind == "iban":
+        body = like(value[4:] + "0" * longer)
+        return f"{value[:2]}{98 - _iban_rest(value[:2] + '00' + body):02d}{body}"
     digits = value[0] + like(value[1:] + "0" * longer)
     if kind == "account" and _check_digit(value[:-1]) == value[-1]:
         return digits[:-1] + _check_digit(digits[:-1])
@@ -120,7 +187,10 @@ def write_like(mention: str, kind: str, plain: str) -> str:
     if kind in ("phone", "account"):
         digits = iter(plain)
         return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
-    if kind in ("male", "female", "surname"):
+    if kind == "iban":
+        letters = iter(plain)
+        return "".join(c if c == " " else next(letters) for c in mention) + "".join(letters)
+    if kind in _NAME_KINDS:
         return plain.upper() if mention.isupper() else plain.capitalize()
     return plain.upper() if kind == "email" and mention.isupper() else plain
 
@@ -156,13 +226,15 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     """Every text with surrogates in place of personal data.
 
     Finds e-mail and network addresses, telephone, card and account numbers, secrets
-    after a name such as `password=`, and names after a form of address. Returns
+    after a name such as `password=`, and names that the text introduces by a form of
+    address or a common given name, with all their other mentions in that text. A name
+    that comes only without either is not found. Returns
     `id_col`, text, and replaced: kind, begin and end in the original text, and
     surrogate of each replacement, in order.
 
     A null text stays null. Repeated rows each come back with the same surrogates, also
     those without an identifier. The same key gives the same surrogates as long as the
-    corpus brings no new collision. An empty table gives no rows.
+    corpus brings no new collision. An empty table gives no rows. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).withColumn(
         "row", F.concat(F.xxhash64("id", "body"), F.lit("-"), F.hash("body"), F.coalesce(F.col("id").cast("string"), F.lit("")))
@@ -183,9 +255,13 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             )
 
     mentions = rows.mapInArrow(find, "row string, begin int, end int, kind string, value string").checkpoint()
-    chosen = _distinct_surrogates(mentions.select("kind", "value").distinct().checkpoint(), key)
+    # A name has one surrogate, also where some texts show it as a given name and others do not.
+    kinds = F.when(F.col("kind").isin(*_NAME_KINDS), "name").otherwise(F.col("kind"))
+    mentions = mentions.withColumn("group", kinds)
+    values = mentions.groupBy("group", "value").agg(F.min("kind").alias("kind")).select("kind", "value").checkpoint()
+    chosen = _distinct_surrogates(values, key).withColumn("group", kinds)
     spans = (
-        mentions.join(chosen, ["kind", "value"])
+        mentions.drop("kind").join(chosen, ["group", "value"])
         .groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct("begin", "end", "kind", "plain"))).alias("spans"))
     )
