@@ -15,9 +15,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -194,14 +196,24 @@ def _loaded(vocabulary: str) -> WordPieces:
     return WordPieces(vocabulary)
 
 
+_ENCODED_BYTES = 4 << 20  # of text encoded together
 _DECODED_ROWS = 256  # decoded at a time
 Batches = Iterator[pa.RecordBatch]
 _DECODED = "n_tokens long, ids_sha256 string, decoded string, decoded_sha256 string"
 
 
+def _parts(batches: Batches) -> Batches:
+    """The batches in parts of about `_ENCODED_BYTES` of text, since an encoder needs many times that memory."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("body").fill_null("")).to_numpy().astype(np.int64)) // _ENCODED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in pairwise(cuts):
+            yield batch.slice(a, b - a)
+
+
 def _encode(vocabulary: str, batches: Batches) -> Batches:
     coder = _loaded(vocabulary)
-    for batch in batches:
+    for batch in _parts(batches):
         row = 0
         for ids, begin in coder.encode(batch.column("body")):
             own = batch.column("id").slice(row, len(begin) - 1)
