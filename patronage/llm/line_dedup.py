@@ -24,6 +24,8 @@ _SECOND = np.uint64(0xD6E8FEB86659FD93)
 #: Names keep 40 bits: two that are equal by chance only lead to a needless comparison.
 _NAME_SHIFT = np.uint64(24)
 _ROWS = 500
+#: Bytes of letters and digits; those of longer characters count as such.
+_TELLING = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def _stretches(words: np.ndarray, firsts: np.ndarray, run: int) -> tuple[np.ndarray, ...]:
@@ -48,10 +50,17 @@ def _stretches(words: np.ndarray, firsts: np.ndarray, run: int) -> tuple[np.ndar
     return text[first], name[first], at[first], at[last]
 
 
-def _line_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The number of the first word of each line that has words, then the number of all words."""
+def _line_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the first word of each line and of the one after its last.
+
+    Lines without a letter or digit, such as a closing brace, are left out.
+    """
     begins = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
-    return np.unique(np.append(np.searchsorted(starts, begins), len(starts)))
+    lines = np.unique(np.append(np.searchsorted(starts, begins), len(starts)))
+    if len(lines) < 2:
+        return lines[:0], lines[:0]
+    telling = np.logical_or.reduceat(_TELLING[data], starts[lines[:-1]])
+    return lines[:-1][telling], lines[1:][telling]
 
 
 def _cut(body: str, removed: np.ndarray) -> list[tuple[int, int]]:
@@ -119,9 +128,9 @@ def drop_repeated_lines(
     are passages, which are runs of `run_words` words or more anywhere in a text. The
     first occurrence is that in the document with the smallest identifier, and there
     the one nearest the start; a run that overlaps its own first occurrence stays.
-    Lines without words stay. Returns `id_col`, text (without what is removed), removed
-    (an array of begin and end characters in the original text, in order) and
-    removed_characters.
+    Lines without a letter or digit stay, such as the closing braces of program text.
+    Returns `id_col`, text (without what is removed), removed (an array of begin and end
+    characters in the original text, in order) and removed_characters.
 
     A null text counts as empty and loses nothing. Rows without an identifier come
     back unchanged. Repeated rows are taken as one document and come back alike;
@@ -160,7 +169,7 @@ def drop_repeated_lines(
                 data, offsets = ta.utf8(part.column("body"))
                 starts, stops, firsts = ta.word_spans(data, offsets)
                 words = ta.hash_spans(data, starts, stops)
-                lines = _line_words(data, offsets, starts)
+                line, after = _line_words(data, offsets, starts)
                 _, names, first, last = _stretches(words, firsts, run_words)
                 shared = np.isin(names, part.column("names").flatten().to_numpy().astype(np.uint64))
                 names, first, last = names[shared], first[shared], last[shared]
@@ -169,12 +178,12 @@ def drop_repeated_lines(
                     runs = ta.windows(values, run_words)
                     # The first and the last run cover the whole stretch.
                     whole = ta.mix(ta.mix(runs[first] + (last - first).astype(np.uint64)) + runs[last])
-                    digests.append(np.concatenate([ta.hash_spans(values, lines[:-1], lines[1:]), whole]))
+                    digests.append(np.concatenate([ta.hash_spans(values, line, after), whole]))
                 yield units(
                     part, firsts, *digests,
-                    np.concatenate([lines[:-1], first]),
-                    np.concatenate([lines[1:], last + run_words]),
-                    np.concatenate([np.full(len(lines) - 1, -1), names.astype(np.int64)]),
+                    np.concatenate([line, first]),
+                    np.concatenate([after, last + run_words]),
+                    np.concatenate([np.full(len(line), -1), names.astype(np.int64)]),
                 )
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

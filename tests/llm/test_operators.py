@@ -163,6 +163,12 @@ def test_short_repeated_lines_go_once(spark):
     assert out == {1: rows[0][1], 2: "two\nthree", 3: ""}
 
 
+def test_lines_of_marks_alone_stay(spark):
+    rows = [(1, "one() {\n  a\n}\n\ntwo() {\n  b\n}"), (2, "three() {\n  é\n}\n---\n"), (3, "}"), (4, "  é")]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == dict(rows) | {4: ""}
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     passage, again = prose(6, 20), prose(7, 60)
     rows = [
