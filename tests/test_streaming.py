@@ -4,11 +4,14 @@ from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, eda, rfm, segments
 from patronage.operators.rfm import customer_rfm
+from patronage.plans import jobs
 from patronage.sources.tables import segment_scheme
 from patronage.streaming import arrivals
 
 from helpers import lines, ts
 
+STREAM_JOBS = {"dedup": jobs.arrivals_dedup_stream}
+
 
 def _split_arrivals(spark, data_root, out_dir):
     src = spark.read.parquet(f"{data_root}/sf0.001/line_arrivals.parquet")
@@ -90,3 +93,14 @@ def test_small_batch_touches_only_its_own_buckets(spark, out_dir):
     assert now == {c: (3, 7.0) if c == 7 else (1, 2.0) for c in range(500)}
     assert arrivals.held_lines(spark, state).count() == 503
     assert [tuple(r) for r in arrivals.current_months(spark, state).collect()] == [("2025-01", 500, 1003.0), ("2025-02", 1, 1.0)]
+
+
+def test_arrivals_stored_as_a_file_or_as_a_folder(spark, data_root, out_dir):
+    stored = spark.read.parquet(f"{data_root}/sf0.001/line_arrivals.parquet")
+    stored.repartition(3).write.parquet(f"{out_dir}/line_arrivals.parquet")
+    stored.limit(5).write.parquet(f"{out_dir}/other_table.parquet")
+    want = {name: job(spark, f"{data_root}/sf0.001") for name, job in STREAM_JOBS.items()}
+    for name, job in STREAM_JOBS.items():
+        got = job(spark, out_dir)
+        assert got.count() == want[name].count() > 0
+        assert got.exceptAll(want[name]).count() == 0
