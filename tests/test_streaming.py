@@ -10,7 +10,7 @@ from patronage.streaming import arrivals
 
 from helpers import lines, ts
 
-STREAM_JOBS = {"dedup": jobs.arrivals_dedup_stream}
+STREAM_JOBS = {"dedup": jobs.arrivals_dedup_stream, "months": jobs.arrivals_monthly_trends}
 
 
 def _split_arrivals(spark, data_root, out_dir):
