@@ -7,6 +7,7 @@ import pytest
 from patronage.plans import jobs
 
 SENT_ON = ["cleaning_funnel"]
+STORED = ["monthly_segment_revenue"]
 
 
 @pytest.mark.parametrize("name", SENT_ON)
@@ -16,3 +17,10 @@ def test_lines_are_sent_on_before_copies_are_sought(spark, data_root, name):
     # A shuffle by all columns of a line would follow a search for copies in each input file.
     assert not [keys for keys, _ in shuffled_by if "StockCode" in keys]
     assert "REPARTITION_BY_COL" in [why for _, why in shuffled_by]
+
+
+@pytest.mark.parametrize("name", STORED)
+def test_report_searches_the_lines_for_copies_once(spark, data_root, name):
+    report = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    assert report.count() > 0
+    assert not [f for f in report.inputFiles() if "invoice_lines" in f]
