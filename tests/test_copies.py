@@ -7,7 +7,7 @@ import pytest
 from patronage.plans import jobs
 
 SENT_ON = ["cleaning_funnel"]
-STORED = ["monthly_segment_revenue"]
+STORED = ["monthly_segment_revenue", "country_segment_mix"]
 
 
 @pytest.mark.parametrize("name", SENT_ON)
