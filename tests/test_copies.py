@@ -7,7 +7,7 @@ import pytest
 from patronage.plans import jobs
 
 SENT_ON = ["cleaning_funnel"]
-STORED = ["monthly_segment_revenue", "country_segment_mix"]
+STORED = ["monthly_segment_revenue", "country_segment_mix", "customer_value_bands"]
 
 
 @pytest.mark.parametrize("name", SENT_ON)
