@@ -24,3 +24,10 @@ def test_report_searches_the_lines_for_copies_once(spark, data_root, name):
     report = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
     assert report.count() > 0
     assert not [f for f in report.inputFiles() if "invoice_lines" in f]
+
+
+def test_saved_text_table_is_compressed_and_unchanged(spark, data_root):
+    saved = jobs.working_table_build(spark, f"{data_root}/sf0.001")
+    assert all(f.endswith(".csv.gz") for f in saved.inputFiles())
+    lines = jobs.working_table_reload(spark, f"{data_root}/sf0.001")
+    assert saved.count() == lines.count() and saved.exceptAll(lines).count() == 0
