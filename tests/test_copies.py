@@ -6,7 +6,12 @@ import pytest
 
 from patronage.plans import jobs
 
-SENT_ON = ["cleaning_funnel"]
+SENT_ON = [
+    "cleaning_funnel",
+]
+WHOLE_TABLES = [
+    "deduplicated_table_build",
+]
 STORED = ["monthly_segment_revenue", "country_segment_mix", "customer_value_bands"]
 
 
@@ -31,3 +36,17 @@ def test_saved_text_table_is_compressed_and_unchanged(spark, data_root):
     assert all(f.endswith(".csv.gz") for f in saved.inputFiles())
     lines = jobs.working_table_reload(spark, f"{data_root}/sf0.001")
     assert saved.count() == lines.count() and saved.exceptAll(lines).count() == 0
+
+
+@pytest.mark.parametrize("name", WHOLE_TABLES)
+def test_written_tables_send_lines_on_before_copies_are_sought(spark, data_root, monkeypatch, name):
+    plans = []
+    seek = type(spark.range(1)).dropDuplicates
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return seek(df, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "dropDuplicates", watched)
+    assert getattr(jobs, name)(spark, f"{data_root}/sf0.001").count() > 0
+    assert plans and all("REPARTITION_BY_COL" in plan for plan in plans)
