@@ -8,6 +8,7 @@ from patronage.plans import jobs
 
 SENT_ON = [
     "cleaning_funnel",
+    "approx_numeric_distribution",
     "line_revenue",
 ]
 WHOLE_TABLES = [
