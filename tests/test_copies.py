@@ -13,6 +13,7 @@ SENT_ON = [
 ]
 WHOLE_TABLES = [
     "deduplicated_table_build",
+    "eda_bundle",
 ]
 STORED = ["monthly_segment_revenue", "country_segment_mix", "customer_value_bands"]
 
