@@ -9,6 +9,7 @@ from patronage.plans import jobs
 SENT_ON = [
     "cleaning_funnel",
     "approx_numeric_distribution",
+    "gate_grain",
     "line_revenue",
 ]
 WHOLE_TABLES = [
