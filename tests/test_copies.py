@@ -10,6 +10,7 @@ SENT_ON = [
     "cleaning_funnel",
     "approx_numeric_distribution",
     "gate_grain",
+    "line_correlations",
     "line_revenue",
 ]
 WHOLE_TABLES = [
