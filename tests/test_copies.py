@@ -16,6 +16,7 @@ SENT_ON = [
 WHOLE_TABLES = [
     "deduplicated_table_build",
     "eda_bundle",
+    "period_profile",
 ]
 STORED = ["monthly_segment_revenue", "country_segment_mix", "customer_value_bands"]
 
