@@ -17,6 +17,7 @@ WHOLE_TABLES = [
     "deduplicated_table_build",
     "eda_bundle",
     "period_profile",
+    "working_table_reload",
 ]
 STORED = ["monthly_segment_revenue", "country_segment_mix", "customer_value_bands"]
 
