@@ -12,6 +12,7 @@ SENT_ON = [
     "gate_grain",
     "line_correlations",
     "line_revenue",
+    "approx_dataset_summary",
 ]
 WHOLE_TABLES = [
     "deduplicated_table_build",
