@@ -13,6 +13,7 @@ SENT_ON = [
     "line_correlations",
     "line_revenue",
     "approx_dataset_summary",
+    "country_revenue",
 ]
 WHOLE_TABLES = [
     "deduplicated_table_build",
