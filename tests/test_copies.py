@@ -14,6 +14,7 @@ SENT_ON = [
     "line_revenue",
     "approx_dataset_summary",
     "country_revenue",
+    "numeric_distribution",
 ]
 WHOLE_TABLES = [
     "deduplicated_table_build",
