@@ -15,6 +15,7 @@ SENT_ON = [
     "approx_dataset_summary",
     "country_revenue",
     "numeric_distribution",
+    "cohort_retention",
 ]
 WHOLE_TABLES = [
     "deduplicated_table_build",
