@@ -22,6 +22,7 @@ WHOLE_TABLES = [
     "eda_bundle",
     "period_profile",
     "working_table_reload",
+    "segment_ranking",
 ]
 STORED = ["monthly_segment_revenue", "country_segment_mix", "customer_value_bands"]
 
