@@ -16,6 +16,7 @@ SENT_ON = [
     "country_revenue",
     "numeric_distribution",
     "cohort_retention",
+    "approx_rfm_summary",
 ]
 WHOLE_TABLES = [
     "deduplicated_table_build",
