@@ -1,5 +1,9 @@
 """Stream merges survive a stop and restart with the same final rows."""
 
+import glob
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, eda, rfm, segments
@@ -95,12 +99,15 @@ def test_small_batch_touches_only_its_own_buckets(spark, out_dir):
     assert [tuple(r) for r in arrivals.current_months(spark, state).collect()] == [("2025-01", 500, 1003.0), ("2025-02", 1, 1.0)]
 
 
-def test_arrivals_stored_as_a_file_or_as_a_folder(spark, data_root, out_dir):
-    stored = spark.read.parquet(f"{data_root}/sf0.001/line_arrivals.parquet")
-    stored.repartition(3).write.parquet(f"{out_dir}/line_arrivals.parquet")
-    stored.limit(5).write.parquet(f"{out_dir}/other_table.parquet")
-    want = {name: job(spark, f"{data_root}/sf0.001") for name, job in STREAM_JOBS.items()}
-    for name, job in STREAM_JOBS.items():
-        got = job(spark, out_dir)
-        assert got.count() == want[name].count() > 0
-        assert got.exceptAll(want[name]).count() == 0
+def test_arrivals_stored_as_a_file_or_as_a_folder(spark, out_dir):
+    rows = [(str(n % 20), "a", "x", 1, ts(f"2025-0{1 + n % 2}-01 10:00"), 2.0, n % 5, "V") for n in range(60)]
+    stored = lines(spark, rows).selectExpr("*", "timestamp_ntz'2025-03-01 00:00:00' arrived_at", "1L batch_id")
+    stored.repartition(3).write.parquet(f"{out_dir}/folder/line_arrivals.parquet")
+    stored.coalesce(1).write.parquet(f"{out_dir}/parts")
+    os.mkdir(f"{out_dir}/file")
+    shutil.copyfile(*glob.glob(f"{out_dir}/parts/part-*"), f"{out_dir}/file/line_arrivals.parquet")
+    for kind in ("folder", "file"):
+        copies = STREAM_JOBS["dedup"](spark, f"{out_dir}/{kind}").collect()
+        assert len(copies) == 20 and {r.deliveries for r in copies} == {3}
+        months = STREAM_JOBS["months"](spark, f"{out_dir}/{kind}").collect()
+        assert [tuple(r) for r in months] == [("2025-01", 10, 20.0), ("2025-02", 10, 20.0)]
