@@ -80,3 +80,13 @@ def test_written_tables_send_lines_on_before_copies_are_sought(spark, folder, mo
     monkeypatch.setattr(type(spark.range(1)), "dropDuplicates", watched)
     assert getattr(jobs, name)(spark, folder).count() > 0
     assert plans and all("REPARTITION_BY_COL" in plan for plan in plans)
+
+
+def test_tasks_that_hold_lines_get_few_unless_the_session_says_otherwise(spark, folder):
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    for named, used in ({}, ["32m", "16m"]), (dict(zip(sizes, ["64m", "8m"])), ["64m", "8m"]):
+        session = spark.newSession()
+        for size, value in named.items():
+            session.conf.set(size, value)
+        jobs.deduplicated_table_build(session, folder)
+        assert [session.conf.get(size) for size in sizes] == used
