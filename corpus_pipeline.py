@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm import content_sort, language, mixing, ngram_join, word_pieces
 from patronage.llm.queries import vocabulary
-from patronage.session import scratch_path
+from patronage.session import scratch_path, shuffles_dropped
 from patronage.sources.tables import read_table
 
 
@@ -92,6 +92,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
+        kept = stage(spark, docs, folder)
+        with shuffles_dropped(spark):
+            kept.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.session import checkpointed, shuffles_dropped
+
 
 def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every linked node, component being the smallest node reachable.
@@ -17,12 +19,13 @@ def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     on its smallest one, then its smaller neighbours too. Each step sends a row for
     each link at most, so a node with very many links is never gathered in one task.
     """
-    edges = (
-        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct().checkpoint()
+    edges = checkpointed(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
     )
     seen = None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        with shuffles_dropped(edges.sparkSession):
+            state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct()
@@ -32,11 +35,10 @@ def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         hung = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = hung.groupBy("u").agg(F.min("v").alias("m"))
-        edges = (
+        edges = checkpointed(
             hung.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(lowest)
             .distinct()
-            .checkpoint()
         )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm import text_arrays as ta
 from patronage.llm.components import connected, link_groups
+from patronage.session import checkpointed
 
 #: A signature joins the smallest n-grams of a document under random orders of its own,
 #: so signatures agree independently. With 80 signatures of 5, two documents that share
@@ -135,9 +136,9 @@ def similar_documents(
                     ["id", "text_hash", "n_shingles", "set_1", "set_2", "marks"],
                 )
 
-    read_rows = rows.mapInArrow(
-        read, "id long, text_hash long, n_shingles long, set_1 long, set_2 long, marks array<long>"
-    ).checkpoint()
+    read_rows = checkpointed(
+        rows.mapInArrow(read, "id long, text_hash long, n_shingles long, set_1 long, set_2 long, marks array<long>")
+    )
     same = ["n_shingles", "set_1", "set_2"]
     # Different texts may share an identifier, so the set of n-grams names what is linked.
     distinct = (
@@ -152,7 +153,7 @@ def similar_documents(
     )
     marks = distinct.select("own", F.explode("marks").alias("mark"))
     shared = marks.groupBy("mark").agg(F.min("own").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    families = connected(marks.join(shared, "mark").select("own", "hub"), "own", "hub").checkpoint()
+    families = checkpointed(connected(marks.join(shared, "mark").select("own", "hub"), "own", "hub"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
