@@ -121,10 +121,12 @@ def approx_numeric_distribution(
 
     def row(c: str) -> Column:
         v = clean_double(F.col(c).cast("double"))
+        # One task merges the sketches of all others, so a column has one sketch for its three quartiles.
+        quartiles = F.percentile_approx(v, [*QUARTILES.values()], accuracy)
         return F.struct(
             F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"),
-            *[F.percentile_approx(v, p, accuracy).alias(name) for name, p in QUARTILES.items()],
+            *[quartiles[i].alias(name) for i, name in enumerate(QUARTILES)],
             F.max(v).alias("max"),
         )
 

@@ -98,6 +98,13 @@ def test_estimated_counts_and_distribution(spark):
     assert [quantity[c] for c in list(quantity)[5:8]] == pytest.approx([250, 500, 750], abs=10)
 
 
+def test_quartiles_of_a_column_share_one_sketch(spark):
+    w = lines(spark, [sale(str(i), i, "2025-01-03", float(i), quantity=10 * i) for i in range(1, 5)])
+    found = eda.approx_numeric_distribution(w)
+    assert [(r.q25, r.median, r.q75) for r in found.collect()] == [(10.0, 20.0, 30.0), (1.0, 2.0, 3.0)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("partial_percentile_approx(") == 2
+
+
 def test_segments_from_extracts_match_the_table_they_hold(spark, data_root):
     """The job over raw extracts ends in the segments of the lines that the extracts hold."""
     folder = f"{data_root}/sf0.001"
